@@ -288,3 +288,152 @@ def quality_summary(inputs: CheckInputs) -> DataFrame:
             status = F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.lit("fail"))
         parts.append(count.select(F.lit(name).alias("check_name"), "violations", status.alias("status")))
     return _union(parts)
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables (registered under
+# their own names) and the silver and star subqueries of
+# ``lakestar.plans.gold.star_sql``; tests compare the checks above with them.
+
+
+def _key_sql(table: str, key: str, name: str) -> str:
+    return (
+        f"SELECT '{name}' AS check_name, CAST({key} AS VARCHAR) AS key_value, count(*) AS row_count "
+        f"FROM {table} GROUP BY {key} HAVING count(*) > 1 OR {key} IS NULL"
+    )
+
+
+CHECK_DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    [
+        _key_sql("silver_customers", "cst_id", "customers.cst_id"),
+        _key_sql("silver_products", "prd_id", "products.prd_id"),
+        _key_sql("silver_sales", "sls_prd_key", "sales.sls_prd_key"),
+        _key_sql("silver_demographics", "cid", "demographics.cid"),
+    ]
+)
+
+
+def _untrimmed_sql(table: str, col: str, name: str) -> str:
+    return f"SELECT '{name}' AS check_name, {col} AS value, count(*) AS \"rows\" FROM {table} WHERE {col} <> trim({col}) GROUP BY {col}"
+
+
+CHECK_UNTRIMMED_TEXT_SQL = "\nUNION ALL\n".join(
+    [
+        _untrimmed_sql("silver_customers", "cst_firstname", "customers.cst_firstname"),
+        _untrimmed_sql("silver_customers", "cst_lastname", "customers.cst_lastname"),
+        _untrimmed_sql("silver_customers", "cst_gndr", "customers.cst_gndr"),
+        _untrimmed_sql("silver_sales", "sls_ord_num", "sales.sls_ord_num"),
+        _untrimmed_sql("silver_categories", "cat", "categories.cat"),
+        _untrimmed_sql("silver_categories", "subcat", "categories.subcat"),
+        _untrimmed_sql("silver_categories", "maintenance", "categories.maintenance"),
+    ]
+)
+
+CHECK_CODE_DOMAINS_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{name}' AS check_name, {col} AS value FROM {table}"
+    for table, col, name in [
+        ("silver_customers", "cst_gndr", "customers.cst_gndr"),
+        ("silver_customers", "cst_marital_status", "customers.cst_marital_status"),
+        ("silver_products", "prd_line", "products.prd_line"),
+        ("silver_demographics", "gen", "demographics.gen"),
+        ("silver_locations", "cntry", "locations.cntry"),
+    ]
+)
+
+CHECK_PRODUCT_KEY_ALIGNMENT_SQL = """
+SELECT prd_id, prd_key FROM silver_products
+WHERE upper(rtrim(prd_key)) IN (SELECT upper(rtrim(sls_prd_key)) FROM silver_sales WHERE sls_prd_key IS NOT NULL)
+"""
+
+CHECK_PRODUCT_COST_SQL = """
+SELECT 'bronze' AS layer, prd_id, prd_cost FROM crm_prd_info WHERE prd_cost IS NULL OR prd_cost < 0
+UNION ALL
+SELECT 'silver', prd_id, prd_cost FROM silver_products WHERE prd_cost IS NULL OR prd_cost < 0
+"""
+
+CHECK_VALIDITY_PERIOD_SQL = """
+SELECT 'bronze' AS layer, prd_id, CAST(prd_start_dt AS DATE) AS prd_start_dt, CAST(prd_end_dt AS DATE) AS prd_end_dt
+FROM crm_prd_info WHERE CAST(prd_end_dt AS DATE) < CAST(prd_start_dt AS DATE)
+UNION ALL
+SELECT 'silver', prd_id, prd_start_dt, prd_end_dt FROM silver_products WHERE prd_end_dt < prd_start_dt
+"""
+
+CHECK_DATE_ORDER_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM silver_sales
+WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
+"""
+
+CHECK_ORPHANS_SQL = """
+SELECT 'sales_product' AS check_name, sls_prd_key AS child_key, count(*) AS "rows" FROM silver_sales s
+WHERE sls_prd_key IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM silver_products p WHERE upper(rtrim(p.prd_key)) = upper(rtrim(s.sls_prd_key)))
+GROUP BY sls_prd_key
+UNION ALL
+SELECT 'sales_customer', CAST(sls_cust_id AS VARCHAR), count(*) FROM silver_sales s
+WHERE sls_cust_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_id = s.sls_cust_id)
+GROUP BY sls_cust_id
+UNION ALL
+SELECT 'demographics_customer', cid, count(*) FROM silver_demographics d
+WHERE cid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM silver_customers c WHERE upper(rtrim(c.cst_key)) = upper(rtrim(d.cid)))
+GROUP BY cid
+"""
+
+CHECK_RAW_DATE_RANGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS \"rows\" FROM crm_sales_details "
+    f"WHERE {c} IS NOT NULL AND ({c} <= 0 OR length(CAST({c} AS VARCHAR)) <> 8 OR {c} > 20500101 OR {c} < 19000101) "
+    f"GROUP BY {c}"
+    for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+)
+
+_ARITHMETIC_FAULT_SQL = (
+    "sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 "
+    "OR sls_price <= 0 OR sls_sales <> sls_quantity * sls_price"
+)
+
+CHECK_SALES_ARITHMETIC_SQL = f"""
+SELECT 'bronze' AS layer, sls_sales, sls_quantity, sls_price FROM crm_sales_details WHERE {_ARITHMETIC_FAULT_SQL}
+UNION ALL
+SELECT 'silver', sls_sales, sls_quantity, sls_price FROM silver_sales WHERE {_ARITHMETIC_FAULT_SQL}
+ORDER BY layer, sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST
+"""
+
+CHECK_BIRTH_DATES_SQL = """
+SELECT DISTINCT 'bronze' AS layer, bdate FROM erp_cust_az12 WHERE bdate < DATE '1900-01-01' OR bdate > DATE '2026-01-01'
+UNION ALL
+SELECT DISTINCT 'silver', bdate FROM silver_demographics WHERE bdate < DATE '1900-01-01' OR bdate > DATE '2026-01-01'
+"""
+
+CHECK_SURROGATE_KEYS_SQL = """
+SELECT 'dim_customers' AS relation, customer_key AS key_value, count(*) AS duplicate_count FROM dim_customers
+GROUP BY customer_key HAVING count(*) > 1 OR customer_key IS NULL
+UNION ALL
+SELECT 'dim_products', product_key, count(*) FROM dim_products GROUP BY product_key HAVING count(*) > 1 OR product_key IS NULL
+"""
+
+CHECK_STAR_INTEGRITY_SQL = """
+SELECT order_number, product_key, customer_key, order_date, sales FROM fact_sales
+WHERE product_key IS NULL OR customer_key IS NULL
+"""
+
+CHECK_SQL = {
+    "check_duplicate_keys": CHECK_DUPLICATE_KEYS_SQL,
+    "check_untrimmed_text": CHECK_UNTRIMMED_TEXT_SQL,
+    "check_code_domains": CHECK_CODE_DOMAINS_SQL,
+    "check_product_key_alignment": CHECK_PRODUCT_KEY_ALIGNMENT_SQL,
+    "check_product_cost": CHECK_PRODUCT_COST_SQL,
+    "check_validity_period": CHECK_VALIDITY_PERIOD_SQL,
+    "check_date_order": CHECK_DATE_ORDER_SQL,
+    "check_orphans": CHECK_ORPHANS_SQL,
+    "check_raw_date_range": CHECK_RAW_DATE_RANGE_SQL,
+    "check_sales_arithmetic": CHECK_SALES_ARITHMETIC_SQL,
+    "check_birth_dates": CHECK_BIRTH_DATES_SQL,
+    "check_surrogate_keys": CHECK_SURROGATE_KEYS_SQL,
+    "check_star_integrity": CHECK_STAR_INTEGRITY_SQL,
+}
+
+QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*) AS violations, "
+    + ("'info'" if name in INFORMATIONAL_CHECKS else "CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END")
+    + f" AS status FROM ({sql}) AS found"
+    for name, sql in CHECK_SQL.items()
+)
