@@ -16,13 +16,16 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestar.config import DEFAULT_AS_OF
-from lakestar.plans import explore, quality, reports, silver, trends
-from lakestar.plans.gold import Star
+from lakestar.functions.semantics import match_key
+from lakestar.operators.temporal import attach_valid_version
+from lakestar.plans import clusters, estimates, explore, extracts, quality, reports, silver, trends
+from lakestar.plans.gold import Star, star_sql
 from lakestar.plans.warehouse import Warehouse
 from lakestar.session import new_run_folder
-from lakestar.sources.tables import read_sources, read_table
+from lakestar.sources.tables import read_extract_lines, read_sources, read_table
 
 AS_OF = DEFAULT_AS_OF
 
@@ -305,6 +308,10 @@ def check_birth_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_birth_dates(i.bronze, i.silver, AS_OF)
 
 
+def check_repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_repeated_lines(read_table(spark, source_dir, "crm_sales_details"))
+
+
 def check_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_surrogate_keys(star(spark, source_dir))
 
@@ -315,3 +322,123 @@ def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_summary(_checks(spark, source_dir))
+
+
+# -- history, estimates and segments -------------------------------------------
+
+
+def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver order lines with the product version valid on their order date."""
+    sales = silver.clean_sales(read_table(spark, source_dir, "crm_sales_details"), AS_OF)
+    versions = silver.product_version_history(read_table(spark, source_dir, "crm_prd_info"), AS_OF)
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales")
+    return attach_valid_version(
+        lines,
+        versions,
+        line_key=match_key("sls_prd_key"),
+        line_date=F.col("sls_order_dt"),
+        version_key=match_key("prd_key"),
+        start="prd_start_dt",
+        end="prd_end_dt",
+        tiebreak="prd_id",
+        payload=["prd_id", "prd_cost"],
+    )
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_monthly_distinct_customers(_silver(spark, source_dir)["crm_sales_details"])
+
+
+def approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_sales_quantiles_by_category(star(spark, source_dir))
+
+
+def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clusters.customer_value_clusters(star(spark, source_dir), AS_OF)
+
+
+# -- extract files ------------------------------------------------------------
+
+
+def sales_extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.quarantined_lines(read_extract_lines(spark, source_dir))
+
+
+def extract_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.extract_file_summary(read_extract_lines(spark, source_dir))
+
+
+def upsert_sales_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the good extract lines into the CRM sales table, written to a new folder.
+
+    The merged table becomes visible only once its folder is complete.
+    """
+    target = read_table(spark, source_dir, "crm_sales_details")
+    rows = extracts.ingested_rows(read_extract_lines(spark, source_dir))
+    folder = new_run_folder(spark, "crm_sales_details")
+    extracts.merge_extract_sales(target, rows).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+# -- layer loads --------------------------------------------------------------
+
+
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"), name=f"lakestar_{uuid.uuid4().hex[:8]}")
+    wh.init()
+    return wh
+
+
+def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse the six source tables into a new silver layer; rows per silver table."""
+    wh = _fresh_warehouse(spark)
+    results = wh.load_silver(uuid.uuid4().hex, AS_OF, bronze=read_sources(spark, source_dir))
+    return spark.createDataFrame([(r.table_name, r.rows_written) for r in results], "table_name STRING, rows BIGINT")
+
+
+def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse the sources and publish the five gold relations; rows per relation."""
+    wh = _fresh_warehouse(spark)
+    run_id = uuid.uuid4().hex
+    wh.load_silver(run_id, AS_OF, bronze=read_sources(spark, source_dir))
+    counts = wh.publish_gold(run_id, AS_OF)
+    return spark.createDataFrame(list(counts.items()), "relation STRING, rows BIGINT")
+
+
+# Reference SQL (DuckDB dialect) for the jobs composed here, over the source
+# tables registered under their own names.
+
+FACT_SALES_AS_OF_VERSION_SQL = f"""
+WITH silver_sales AS ({silver.SILVER_SALES_SQL}),
+versions AS ({silver.PRODUCT_VERSION_HISTORY_SQL})
+SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, v.prd_id, v.prd_cost
+FROM silver_sales s
+LEFT JOIN LATERAL (
+  SELECT prd_id, prd_cost FROM versions v
+  WHERE upper(rtrim(v.prd_key)) = upper(rtrim(s.sls_prd_key)) AND v.prd_start_dt <= s.sls_order_dt
+    AND (v.prd_end_dt IS NULL OR s.sls_order_dt <= v.prd_end_dt)
+  ORDER BY v.prd_start_dt DESC, v.prd_id DESC LIMIT 1) v ON TRUE
+"""
+
+SILVER_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS rows FROM ({sql}) AS t"
+    for table, sql in [
+        ("crm_cust_info", silver.SILVER_CUSTOMERS_SQL),
+        ("crm_prd_info", silver.SILVER_PRODUCTS_SQL),
+        ("crm_sales_details", silver.SILVER_SALES_SQL),
+        ("erp_cust_az12", silver.SILVER_DEMOGRAPHICS_SQL),
+        ("erp_loc_a101", silver.SILVER_LOCATIONS_SQL),
+        ("erp_px_cat_g1v2", silver.SILVER_CATEGORIES_SQL),
+    ]
+)
+
+GOLD_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{relation}' AS relation, count(*) AS rows FROM ({star_sql(sql)}) AS t"
+    for relation, sql in [
+        ("dim_customers", "SELECT * FROM dim_customers"),
+        ("dim_products", "SELECT * FROM dim_products"),
+        ("fact_sales", "SELECT * FROM fact_sales"),
+        ("report_customers", reports.REPORT_CUSTOMERS_SQL),
+        ("report_products", reports.REPORT_PRODUCTS_SQL),
+    ]
+)

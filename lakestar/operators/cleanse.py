@@ -95,7 +95,7 @@ def parse_int_date(c: Column, strict: bool = True) -> Column:
     ``strict``; otherwise it gives NULL.
     """
     text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
     return F.when((c == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(parsed)
 
 

@@ -243,6 +243,15 @@ def check_star_integrity(star: Star) -> DataFrame:
     )
 
 
+def check_repeated_lines(df: DataFrame) -> DataFrame:
+    """Rows that occur more than once, identical in every column (NULL equals NULL), with ``copies``.
+
+    Grouping on all columns aggregates partially on every map task, so even
+    a line repeated in a large share of the rows ships one row per task.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
 @dataclass(frozen=True)
 class CheckInputs:
     bronze: dict[str, DataFrame]
@@ -410,6 +419,13 @@ UNION ALL
 SELECT 'dim_products', product_key, count(*) FROM dim_products GROUP BY product_key HAVING count(*) > 1 OR product_key IS NULL
 """
 
+CHECK_REPEATED_SALES_LINES_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price,
+       count(*) AS copies
+FROM crm_sales_details
+GROUP BY ALL HAVING count(*) > 1
+"""
+
 CHECK_STAR_INTEGRITY_SQL = """
 SELECT order_number, product_key, customer_key, order_date, sales FROM fact_sales
 WHERE product_key IS NULL OR customer_key IS NULL
