@@ -1,7 +1,7 @@
 """Arithmetic, date and text rules of the warehouse, as Spark columns.
 
-The source system's SQL differs from Spark's defaults in a few places that
-give plausible but wrong numbers when ported naively:
+The warehouse's business rules differ from Spark's defaults in a few places
+that would give plausible but wrong numbers if written naively:
 
 * integer division truncates toward zero (Spark's ``/`` gives a double);
 * the mean of integers is itself a truncated integer;
