@@ -60,7 +60,7 @@ def _silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return published_warehouse(spark, source_dir).silver()
 
 
-def _checks(spark: SparkSession, source_dir: str) -> quality.CheckInputs:
+def check_inputs(spark: SparkSession, source_dir: str) -> quality.CheckInputs:
     wh = published_warehouse(spark, source_dir)
     return quality.CheckInputs(bronze=read_sources(spark, source_dir), silver=wh.silver(), star=wh.star(), as_of=AS_OF)
 
@@ -277,12 +277,12 @@ def check_product_key_alignment(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _checks(spark, source_dir)
+    i = check_inputs(spark, source_dir)
     return quality.check_product_cost(i.bronze, i.silver)
 
 
 def check_validity_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _checks(spark, source_dir)
+    i = check_inputs(spark, source_dir)
     return quality.check_validity_period(i.bronze, i.silver)
 
 
@@ -299,12 +299,12 @@ def check_raw_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_sales_arithmetic(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _checks(spark, source_dir)
+    i = check_inputs(spark, source_dir)
     return quality.check_sales_arithmetic(i.bronze, i.silver)
 
 
 def check_birth_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _checks(spark, source_dir)
+    i = check_inputs(spark, source_dir)
     return quality.check_birth_dates(i.bronze, i.silver, AS_OF)
 
 
@@ -321,7 +321,7 @@ def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_summary(_checks(spark, source_dir))
+    return quality.quality_summary(check_inputs(spark, source_dir))
 
 
 # -- history, estimates and segments -------------------------------------------
@@ -360,6 +360,16 @@ def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- extract files ------------------------------------------------------------
 
 
+def extract_set_aside_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Good extract lines kept out of the daily totals, with why."""
+    return extracts.set_aside_lines(read_extract_lines(spark, source_dir))
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to ship and late shipments per order month."""
+    return trends.shipping_lead_times(star(spark, source_dir))
+
+
 def sales_extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.quarantined_lines(read_extract_lines(spark, source_dir))
 

@@ -57,6 +57,15 @@ def split_on_time(rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> tu
     return dated.filter(on_time), dated.filter(~on_time | on_time.isNull())
 
 
+def set_aside_lines(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Good lines kept out of the daily totals: 'undated' (no real order date) or 'late'."""
+    _, aside = split_on_time(ingested_rows(lines), late_after_days)
+    reason = F.when(F.col("order_date").isNull(), F.lit("undated")).otherwise(F.lit("late"))
+    return aside.select(
+        "file_name", "line_no", "arrived_at", "sls_ord_num", "sls_prd_key", "sls_order_dt", reason.alias("reason")
+    )
+
+
 def daily_totals(winners: DataFrame) -> DataFrame:
     """Sales, units, lines and distinct (trimmed) orders per order date of the winning lines."""
     return winners.groupBy("order_date").agg(
@@ -171,6 +180,17 @@ SELECT order_date, CAST(sum(sls_sales) AS BIGINT) AS total_sales, CAST(sum(sls_q
 FROM winners GROUP BY order_date
 """
 
+EXTRACT_SET_ASIDE_LINES_SQL = _CLASSIFIED_SQL + """
+, dated AS (
+  SELECT *, CASE WHEN length(CAST(sls_order_dt AS VARCHAR)) = 8
+                 THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date
+  FROM good)
+SELECT file_name, line_no, arrived_at, sls_ord_num, sls_prd_key, sls_order_dt,
+       CASE WHEN order_date IS NULL THEN 'undated' ELSE 'late' END AS reason
+FROM dated
+WHERE order_date IS NULL OR order_date < CAST(arrived_at AS DATE) - INTERVAL 30 DAY
+"""
+
 UPSERT_SALES_FROM_EXTRACTS_SQL = _CLASSIFIED_SQL + _WINNERS_SQL.format(source="good") + """
 SELECT t.sls_ord_num, t.sls_prd_key, t.sls_cust_id, t.sls_order_dt, t.sls_ship_dt, t.sls_due_dt, t.sls_sales,
        t.sls_quantity, t.sls_price

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakestar import jobs
-from lakestar.plans import explore, gold, quality, reports, silver, trends
+from lakestar.plans import explore, extracts, gold, quality, reports, silver, trends
 from tests.conftest import assert_same_rows, data_dir, duck
 
 SILVER_CASES = [
@@ -59,6 +59,19 @@ STAR_CASES = [
     (jobs.customer_report_by_segment, reports.CUSTOMER_REPORT_BY_SEGMENT_SQL),
     *[(getattr(jobs, name), sql) for name, sql in quality.CHECK_SQL.items()],
     (jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
+    (jobs.shipping_lead_times, trends.SHIPPING_LEAD_TIMES_SQL),
+]
+
+SOURCE_CASES = [
+    (jobs.check_raw_date_range, quality.CHECK_RAW_DATE_RANGE_SQL),
+    (jobs.check_repeated_sales_lines, quality.CHECK_REPEATED_SALES_LINES_SQL),
+    (jobs.sales_extract_quarantine, extracts.SALES_EXTRACT_QUARANTINE_SQL),
+    (jobs.extract_file_summary, extracts.EXTRACT_FILE_SUMMARY_SQL),
+    (jobs.extract_set_aside_lines, extracts.EXTRACT_SET_ASIDE_LINES_SQL),
+    (jobs.upsert_sales_from_extracts, extracts.UPSERT_SALES_FROM_EXTRACTS_SQL),
+    (jobs.fact_sales_as_of_version, jobs.FACT_SALES_AS_OF_VERSION_SQL),
+    (jobs.silver_load, jobs.SILVER_LOAD_SQL),
+    (jobs.gold_publish, jobs.GOLD_PUBLISH_SQL),
 ]
 
 
@@ -76,3 +89,9 @@ def test_silver_matches_reference(spark, scale, job, sql):
 @pytest.mark.parametrize("job,sql", STAR_CASES, ids=[j.__name__ for j, _ in STAR_CASES])
 def test_star_queries_match_reference(spark, scale, job, sql):
     assert_same_rows(job(spark, data_dir(scale)), duck(scale), gold.star_sql(sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SOURCE_CASES, ids=[j.__name__ for j, _ in SOURCE_CASES])
+def test_source_queries_match_reference(spark, scale, job, sql):
+    assert_same_rows(job(spark, data_dir(scale)), duck(scale), sql)
