@@ -92,11 +92,19 @@ def parse_int_date(c: Column, strict: bool = True) -> Column:
 
     Zero, NULL and values whose text is not 8 characters long (a minus sign
     counts) give NULL.  An impossible 8-character date fails the job when
-    ``strict``; otherwise it gives NULL.
+    ``strict``; otherwise it gives NULL.  The strict form builds the date from
+    the integer's digits with ``make_date`` instead of formatting and parsing
+    text, which is several times cheaper per value.
     """
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((c == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(parsed)
+    eight_chars = c.between(10_000_000, 99_999_999) | c.between(-9_999_999, -1_000_000)
+    if strict:
+        year = F.call_function("div", c, F.lit(10_000)).cast("int")
+        month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
+        day = (c % 100).cast("int")
+        parsed = F.make_date(year, month, day)
+    else:
+        parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
+    return F.when(eight_chars, parsed).otherwise(F.lit(None).cast("date"))
 
 
 def parse_int_dates(df: DataFrame, cols: Sequence[str], strict: bool = True) -> DataFrame:

@@ -1,0 +1,25 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def is_narrow(scan: DataFrame) -> bool:
+    """True when a scan has fewer partitions than the cluster has cores.
+
+    Only call this on a scan or a map-only plan: counting the partitions of
+    a plan with shuffles would run them.
+    """
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_like(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over one partition per core when its input ``scan`` is narrow.
+
+    A table stored as a few large files is scanned by a few tasks; writing
+    what is computed from it spread over the cores lets every later reader
+    use them all.  Wide inputs are left alone, so large tables pay no extra
+    shuffle.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_narrow(scan) else df

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.config import DEFAULT_AS_OF, RunSettings
+from lakestar.operators.layout import spread_like
 from lakestar.plans import gold as gold_plans
 from lakestar.plans import reports as report_plans
 from lakestar.plans.silver import SILVER_BUILDERS
@@ -109,12 +110,16 @@ class Warehouse:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
 
+    def write_parquet(self, df: DataFrame, location: str, label: str) -> int:
+        """Write ``df`` as Parquet to a new folder and return the rows written."""
+        obs = Observation(f"rows_{label}_{uuid.uuid4().hex[:6]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+        return int(obs.get["rows"])
+
     def write_version(self, df: DataFrame, layer: str, table: str, run_id: str) -> tuple[str, int]:
         """Write ``df`` to a new folder for ``layer.table``; return (folder, rows written)."""
         location = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
-        return location, int(obs.get["rows"])
+        return location, self.write_parquet(df, location, f"{layer}_{table}")
 
     # -- audit log -------------------------------------------------------------
 
@@ -247,7 +252,7 @@ class Warehouse:
             source = bronze[table] if bronze is not None else self.table("bronze", table)
 
             def build(clean=clean, source=source):
-                return clean(source, as_of), lambda: 0
+                return spread_like(clean(source, as_of), source), lambda: 0
 
             results.append(self._load(run_id, "silver", table, build, as_of))
         return results
@@ -275,9 +280,7 @@ class Warehouse:
         counts: dict[str, int] = {}
 
         def write(df: DataFrame, rel: str) -> DataFrame:
-            obs = Observation(f"rows_gold_{rel}_{uuid.uuid4().hex[:6]}")
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{folder}/{rel}")
-            counts[rel] = int(obs.get["rows"])
+            counts[rel] = self.write_parquet(df, f"{folder}/{rel}", f"gold_{rel}")
             return self.spark.read.parquet(f"{folder}/{rel}")
 
         customers = write(gold_plans.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), "dim_customers")
