@@ -90,13 +90,21 @@ class Warehouse:
         return f"{self.root}/_ops"
 
     def init(self, reset: bool = False) -> None:
-        """Create the three namespaces; drop them (and their tables) only when asked."""
+        """Create the three namespaces and register the tables of earlier loads.
+
+        With ``reset`` the layers start empty: their tables are dropped from
+        the catalog (the tables are external, so their folders stay where
+        they are) and earlier loads are not registered again.
+        """
         for layer in LAYERS:
             ns = self.namespace(layer)
-            if reset:
-                self.spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{layer}'")
-        self._register_from_log()
+            if reset:
+                for t in self.spark.catalog.listTables(ns):
+                    if not t.isTemporary:
+                        self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{t.name}")
+        if not reset:
+            self._register_from_log()
 
     def _point(self, layer: str, table: str, location: str) -> None:
         """Register ``layer.table`` at ``location``, repointing it if it exists."""

@@ -121,3 +121,14 @@ def test_listing_tables_and_columns(spark):
     assert len(listed) == 17 and ("gold", "fact_sales", "table") in listed
     cols = [tuple(r) for r in wh.list_columns("gold", "dim_customers").collect()]
     assert cols[0] == (1, "customer_key", "BIGINT") and cols[-1] == (10, "create_date", "DATE")
+
+
+def test_reset_unregisters_tables_but_keeps_their_files(spark):
+    sources = _stage_sources(spark)
+    wh = _warehouse(spark)
+    wh.init()
+    wh.load_bronze(sources, run_id="first")
+    location = wh.audit_log().filter(F.col("table_name") == "erp_px_cat_g1v2").first().location
+    wh.init(reset=True)
+    assert wh.list_tables().count() == 0
+    assert spark.read.parquet(location).count() == read_table(spark, data_dir("sf0.001"), "erp_px_cat_g1v2").count()
