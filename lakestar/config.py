@@ -33,4 +33,4 @@ class RunSettings:
 
     as_of: dt.date = DEFAULT_AS_OF
     max_rejects: int = 10
-    broadcast_rows: int = 2_000_000
+    broadcast_rows: int = 200_000

@@ -34,7 +34,7 @@ def attach_valid_version(
     end: str,
     tiebreak: str,
     payload: Sequence[str],
-    broadcast_rows: int = 1_000_000,
+    broadcast_rows: int = 200_000,
     max_versions_per_key: int = 10_000,
 ) -> DataFrame:
     """Add ``payload`` columns of the version valid on ``line_date`` (NULL when none is).

@@ -17,8 +17,9 @@ from lakestar.functions.semantics import match_key
 from lakestar.operators.joins import broadcast_if_small
 from lakestar.operators.keys import with_surrogate_key
 
-# Lookup tables at or below this many rows are broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 1_000_000
+# Lookup tables at or below this many rows are broadcast to every task (a two-column
+# key lookup of that size is about 10 MB).
+LOOKUP_BROADCAST_ROWS = 200_000
 
 DIM_CUSTOMER_COLUMNS = (
     "customer_key",

@@ -106,6 +106,21 @@ class Warehouse:
         if not reset:
             self._register_from_log()
 
+    def define_tables(self, layer: str, run_id: str = "defined") -> None:
+        """Register the six typed tables of a bronze or silver layer, empty, where none exists yet.
+
+        Silver schemas are those the cleansing produces from the declared
+        bronze schemas, so the two can never drift apart.
+        """
+        for table in SOURCE_TABLES:
+            if self.spark.catalog.tableExists(self.qualified(layer, table)):
+                continue
+            empty = self.spark.createDataFrame([], bronze_schema(table))
+            if layer == "silver":
+                empty = SILVER_BUILDERS[table](empty, DEFAULT_AS_OF)
+            location, _ = self.write_version(empty, layer, table, run_id)
+            self._point(layer, table, location)
+
     def _point(self, layer: str, table: str, location: str) -> None:
         """Register ``layer.table`` at ``location``, repointing it if it exists."""
         name = self.qualified(layer, table)

@@ -104,3 +104,15 @@ def test_demographics_null_future_birth_dates(spark):
     df = spark.createDataFrame(rows, BRONZE_DDL["erp_cust_az12"])
     got = [tuple(r)[:3] for r in silver.clean_demographics(df, AS_OF).collect()]
     assert got == [("CU1", None, "Female"), ("CU2", dt.date(1890, 1, 1), "N/A"), ("CU3", dt.date(2026, 1, 1), "Male")]
+
+
+def test_history_and_current_products_agree_where_start_dates_are_known(spark):
+    from tests.conftest import data_dir
+    from lakestar.sources.tables import read_table
+
+    bronze = read_table(spark, data_dir("sf0.01"), "crm_prd_info")
+    keys_with_null_start = bronze.filter(F.col("prd_start_dt").isNull()).select("prd_key").distinct()
+    known = bronze.join(keys_with_null_start, "prd_key", "left_anti")
+    current = silver.clean_products(known, AS_OF)
+    open_versions = silver.product_version_history(known, AS_OF).filter(F.col("prd_end_dt").isNull())
+    assert sorted(current.collect(), key=str) == sorted(open_versions.collect(), key=str)

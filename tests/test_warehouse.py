@@ -132,3 +132,38 @@ def test_reset_unregisters_tables_but_keeps_their_files(spark):
     wh.init(reset=True)
     assert wh.list_tables().count() == 0
     assert spark.read.parquet(location).count() == read_table(spark, data_dir("sf0.001"), "erp_px_cat_g1v2").count()
+
+
+def test_restart_after_a_stop_inside_silver(spark, monkeypatch):
+    from lakestar.plans import warehouse as warehouse_module
+
+    sources = _stage_sources(spark)
+    full = _warehouse(spark)
+    refresh(full, sources)
+    expected = _contents(full)
+
+    def stopped(df, as_of):
+        raise RuntimeError("stopped for the test")
+
+    builders = dict(warehouse_module.SILVER_BUILDERS)
+    monkeypatch.setitem(warehouse_module.SILVER_BUILDERS, "crm_sales_details", stopped)
+    resumed = _warehouse(spark)
+    with pytest.raises(LoadFailed):
+        refresh(resumed, sources)
+    monkeypatch.setitem(warehouse_module.SILVER_BUILDERS, "crm_sales_details", builders["crm_sales_details"])
+    run = refresh(resumed, sources, resume=True)
+    log = load_audit_rows(resumed, run).collect()
+    done_twice = [r.table_name for r in log if r.status == "success" and r.layer == "silver" and r.table_name in ("crm_cust_info", "crm_prd_info")]
+    assert sorted(done_twice) == ["crm_cust_info", "crm_prd_info"]
+    assert _contents(resumed) == expected
+
+
+def test_defined_tables_are_typed_and_empty(spark):
+    wh = _warehouse(spark)
+    wh.init()
+    wh.define_tables("bronze")
+    wh.define_tables("silver")
+    assert wh.table("bronze", "crm_sales_details").schema == bronze_schema("crm_sales_details")
+    silver_sales = wh.table("silver", "crm_sales_details")
+    assert silver_sales.count() == 0
+    assert dict(silver_sales.dtypes)["sls_order_dt"] == "date" and dict(silver_sales.dtypes)["dwh_create_date"] == "timestamp_ntz"
