@@ -329,7 +329,7 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver order lines with the product version valid on their order date."""
-    sales = silver.clean_sales(read_table(spark, source_dir, "crm_sales_details"), AS_OF)
+    sales = _silver(spark, source_dir)["crm_sales_details"]
     versions = silver.product_version_history(read_table(spark, source_dir, "crm_prd_info"), AS_OF)
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales")
     return attach_valid_version(
