@@ -76,8 +76,11 @@ def as_of_literal(as_of: dt.date) -> Column:
 
 
 def audit_stamp(as_of: dt.date) -> Column:
-    """Silver audit column value: the as-of date at midnight, without time zone."""
-    return F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
+    """Silver audit column value: the as-of date at midnight, without time zone.
+
+    Built from text, so the session time zone cannot shift it.
+    """
+    return F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def percent_text(part: ColumnLike, whole: ColumnLike) -> Column:

@@ -56,3 +56,14 @@ def test_decode_trims_upper_cases_and_falls_back(spark):
     assert got == ["Female", "Male", "N/A", "N/A", "N/A"]
     raw = [r[0] for r in df.select(decode(F.col("g"), GENDER_LABELS, F.col("g"))).collect()]
     assert raw == ["Female", "Male", "X", None, ""]
+
+
+def test_audit_stamp_ignores_session_time_zone(spark):
+    from lakestar.functions.semantics import audit_stamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert spark.range(1).select(audit_stamp(dt.date(2026, 1, 1))).first()[0] == dt.datetime(2026, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
