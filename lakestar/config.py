@@ -10,17 +10,6 @@ from dataclasses import dataclass
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
-def as_date(value: dt.date | dt.datetime | str | None) -> dt.date:
-    """Normalise an as-of value (date, datetime or ISO text) to a date."""
-    if value is None:
-        return DEFAULT_AS_OF
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])
-
-
 @dataclass(frozen=True)
 class RunSettings:
     """Parameters of one warehouse run.
