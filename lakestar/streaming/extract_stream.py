@@ -1,58 +1,118 @@
 """Streaming ingestion of daily sales extract files.
 
 Extract files land as Parquet in a landing folder (one row per delivered
-file line: file_name, arrived_at, line_no, line).  A Structured Streaming
-query reads the folder oldest file first, a bounded number of files per
-micro-batch, and each micro-batch:
-
-1. keeps each (file_name, line_no) once - within the batch and against every
-   line an earlier batch already took (the ledger is the union of the
-   ingested and quarantined tables);
-2. appends good lines to the ingested-sales table and bad lines, with their
-   reason, to the quarantine table;
-3. sets late or undated lines aside and merges the on-time ones into the
-   table of latest copies per order line (resent lines replace older copies);
-4. recomputes the daily totals of every order date the merge touched.
-
-Every output of batch ``n`` is written to its own ``batch_id=n`` folder in
-overwrite mode, and the merge and the totals are recomputed from stored
-tables, so re-running a batch after a failure gives the same tables.  The
-query's checkpoint records which files each batch took, so a restart neither
-loses nor repeats a file.
-
-The latest-copy table is partitioned by a hash bucket of the order line and
-the totals by order date; a batch rewrites only the buckets and dates it
-touched (dynamic partition overwrite).
+file line: file_name, arrived_at, line_no, line).  Two Structured Streaming
+queries read the folder, oldest file first and a bounded number of files
+per micro-batch:
+
+* **ingest** keeps each (file_name, line_no) once with a streaming
+  ``dropDuplicates`` (the state store remembers every line taken, so a file
+  delivered again - in the same batch or months later - adds nothing), then
+  writes good lines to the ingested-sales table, bad lines with their reason
+  to the quarantine table, and late or undated good lines to a side table;
+* **totals** keeps, per order line (trimmed order number, trimmed upper-case
+  product), the latest on-time copy in keyed state.  When a copy replaces the
+  one counted so far, the query emits a delta: the old copy retracted and the
+  new one added.  Deltas are applied to a table of per-(order date, order)
+  line counts and sums, partitioned by order date, rewriting only the dates
+  a batch touched.
+
+Per-batch work therefore depends on the batch, not on the history: no
+batch scans earlier output.  Each output of batch ``n`` is written in
+overwrite mode to its own ``batch_id=n`` folder, and a date partition
+records the last batch applied to it, so re-running a batch after a failure
+gives the same tables.  Each query's checkpoint records the files and state
+of every batch, so a restart neither loses nor repeats a file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lakestar.plans.extracts import LATE_AFTER_DAYS, daily_totals, split_on_time
-from lakestar.sources.extracts import bad_lines, classify_lines, good_lines, latest_per_line
+from lakestar.plans.extracts import LATE_AFTER_DAYS, split_on_time
+from lakestar.sources.extracts import bad_lines, classify_lines, good_lines, resend_key
 from lakestar.sources.schemas import EXTRACT_LINES_DDL, SALES_COLUMNS
 
-LATEST_COLUMNS = ("key_ord", "key_prd", "arrived_at", "file_name", "line_no", "order_date", "sls_sales", "sls_quantity")
+_EPOCH = "1970-01-01"
+
+# The copy of an order line counted so far: its arrival order and its figures.
+COPY_STATE = "arrival STRING, file_name STRING, line_no INT, order_day INT, sales INT, quantity INT, key_ord STRING"
+
+# One change to the counted copies: sign +1 adds a copy, -1 retracts one.
+DELTA_SCHEMA = "order_day INT, key_ord STRING, sign INT, sales BIGINT, sales_known INT, quantity BIGINT, quantity_known INT"
+
+ORDER_LINES_DDL = (
+    "order_date DATE, key_ord STRING, lines BIGINT, sales BIGINT, sales_known BIGINT, quantity BIGINT, "
+    "quantity_known BIGINT, applied_batch BIGINT"
+)
+
+
+def _value(x):
+    return None if pd.isna(x) else int(x)
+
+
+def _delta(copy, sign: int) -> tuple:
+    _, _, _, order_day, sales, quantity, key_ord = copy
+    return (
+        order_day,
+        key_ord,
+        sign,
+        sign * (sales or 0),
+        sign * int(sales is not None),
+        sign * (quantity or 0),
+        sign * int(quantity is not None),
+    )
+
+
+def copy_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per order line: keep the latest copy in state and emit deltas when it changes.
+
+    Copies are ordered by (arrival, file_name, line_no); a copy equal to the
+    counted one changes nothing, so repeated deliveries emit no delta.
+    """
+    counted = tuple(state.get) if state.exists else None
+    best = counted
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["arrival", "file_name", "line_no"]).iloc[-1]
+        candidate = (
+            top["arrival"],
+            top["file_name"],
+            int(top["line_no"]),
+            int(top["order_day"]),
+            _value(top["sales"]),
+            _value(top["quantity"]),
+            top["key_ord"],
+        )
+        if best is None or candidate[:3] > best[:3]:
+            best = candidate
+    if best is None or best == counted:
+        return
+    rows = [_delta(counted, -1)] if counted is not None else []
+    rows.append(_delta(best, 1))
+    state.update(best)
+    yield pd.DataFrame(rows, columns=["order_day", "key_ord", "sign", "sales", "sales_known", "quantity", "quantity_known"])
 
 
 @dataclass
 class ExtractStream:
     """Incremental ingestion of the extract files landing in ``landing_dir``.
 
-    All tables and the streaming checkpoint live under ``state_root``;
-    ``buckets`` is the number of hash buckets of the latest-copy table.
+    All tables and the streaming checkpoints live under ``state_root``.
     """
 
     spark: SparkSession
     landing_dir: str
     state_root: str
     files_per_batch: int = 8
-    buckets: int = 64
     late_after_days: int = LATE_AFTER_DAYS
 
     def path(self, table: str) -> str:
@@ -60,131 +120,144 @@ class ExtractStream:
 
     # -- stored tables -----------------------------------------------------
 
-    def _read(self, table: str) -> DataFrame | None:
+    def _read(self, table: str, ddl: str) -> DataFrame:
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], ddl)
 
     def ingested(self) -> DataFrame:
         """Good lines ingested so far, typed, with file_name, line_no and arrived_at."""
-        df = self._read("ingested")
-        cols = [*SALES_COLUMNS, "file_name", "line_no", "arrived_at"]
-        if df is None:
-            return self.spark.createDataFrame([], "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, "
-                                              "sls_order_dt INT, sls_ship_dt INT, sls_due_dt INT, sls_sales INT, "
-                                              "sls_quantity INT, sls_price INT, file_name STRING, line_no INT, "
-                                              "arrived_at TIMESTAMP_NTZ")
-        return df.select(*cols)
+        ddl = (
+            "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt INT, sls_ship_dt INT, "
+            "sls_due_dt INT, sls_sales INT, sls_quantity INT, sls_price INT, file_name STRING, line_no INT, "
+            "arrived_at TIMESTAMP_NTZ"
+        )
+        return self._read("ingested", ddl).select(*SALES_COLUMNS, "file_name", "line_no", "arrived_at")
 
     def quarantine(self) -> DataFrame:
-        df = self._read("quarantine")
-        if df is None:
-            return self.spark.createDataFrame([], "file_name STRING, line_no INT, line STRING, reason STRING")
-        return df.select("file_name", "line_no", "line", "reason")
+        ddl = "file_name STRING, line_no INT, line STRING, reason STRING"
+        return self._read("quarantine", ddl).select("file_name", "line_no", "line", "reason")
 
     def set_aside(self) -> DataFrame:
         """Good lines that were late or undated, kept out of the daily totals."""
-        df = self._read("set_aside")
-        if df is None:
-            return self.ingested().withColumn("order_date", F.lit(None).cast("date"))
-        return df.drop("batch_id")
+        ddl = (
+            "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt INT, sls_ship_dt INT, "
+            "sls_due_dt INT, sls_sales INT, sls_quantity INT, sls_price INT, file_name STRING, line_no INT, "
+            "arrived_at TIMESTAMP_NTZ, order_date DATE"
+        )
+        return self._read("set_aside", ddl).drop("batch_id")
+
+    def order_lines(self) -> DataFrame:
+        """Counted copies summed per (order date, order); an order whose lines all moved keeps a zero row."""
+        return self._read("order_lines", ORDER_LINES_DDL).select(
+            "order_date", "key_ord", "lines", "sales", "sales_known", "quantity", "quantity_known", "applied_batch"
+        )
 
     def daily_totals(self) -> DataFrame:
-        df = self._read("daily_totals")
-        if df is None:
-            return self.spark.createDataFrame([], "order_date DATE, total_sales BIGINT, total_quantity BIGINT, order_lines BIGINT, orders BIGINT")
-        # A date whose every line moved to another date keeps a zero row; it is not reported.
-        return df.filter(F.col("order_lines") > 0).select("order_date", "total_sales", "total_quantity", "order_lines", "orders")
+        """Sales, units, lines and distinct orders per order date of the latest on-time copies."""
+        live = self.order_lines().filter(F.col("lines") > 0)
+        return live.groupBy("order_date").agg(
+            F.when(F.sum("sales_known") > 0, F.sum("sales")).alias("total_sales"),
+            F.when(F.sum("quantity_known") > 0, F.sum("quantity")).alias("total_quantity"),
+            F.sum("lines").alias("order_lines"),
+            F.count(F.lit(1)).alias("orders"),
+        )
 
-    # -- the stream --------------------------------------------------------
+    # -- ingest query --------------------------------------------------------
 
     def _write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
 
-    def _taken_before(self, batch_id: int) -> DataFrame | None:
-        parts = []
-        for table in ("ingested", "quarantine"):
-            df = self._read(table)
-            if df is not None:
-                parts.append(df.filter(F.col("batch_id") < batch_id).select("file_name", "line_no"))
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    @staticmethod
-    def _latest(df: DataFrame) -> DataFrame:
-        """Latest copy per order line of a frame with the latest-copy columns and bucket."""
-        payload = ["order_date", "sls_sales", "sls_quantity", "bucket"]
-        winner = F.max(F.struct("arrived_at", "file_name", "line_no", *payload)).alias("_w")
-        return df.groupBy("key_ord", "key_prd").agg(winner).select(
-            "key_ord", "key_prd", *[F.col(f"_w.{c}").alias(c) for c in ["arrived_at", "file_name", "line_no", *payload]]
-        )
+    def ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of first-seen lines to the ingested, quarantine and side tables."""
+        classified = classify_lines(batch).persist()
+        try:
+            self._write_batch(good_lines(classified), "ingested", batch_id)
+            self._write_batch(bad_lines(classified), "quarantine", batch_id)
+            _, aside = split_on_time(good_lines(classified), self.late_after_days)
+            self._write_batch(aside, "set_aside", batch_id)
+        finally:
+            classified.unpersist()
 
-    def _merge_latest(self, used: DataFrame) -> None:
-        """Merge on-time lines into the latest-copy table and refresh the touched dates."""
-        bucket = F.pmod(F.xxhash64("key_ord", "key_prd"), F.lit(self.buckets)).cast("int")
-        incoming = latest_per_line(used.select(*SALES_COLUMNS, "file_name", "line_no", "arrived_at", "order_date"))
-        incoming = incoming.select(*LATEST_COLUMNS).withColumn("bucket", bucket).checkpoint(eager=True)
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self._read("latest")
-        if stored is not None:
-            previous = stored.filter(F.col("bucket").isin(touched)).select(*LATEST_COLUMNS, "bucket")
-            merged = self._latest(previous.unionByName(incoming)).checkpoint(eager=True)
-            affected = previous.select("order_date").union(merged.select("order_date"))
-        else:
-            merged = incoming
-            affected = incoming.select("order_date")
-        # Dates are collected before the rewrite; there is one per calendar day touched.
-        dates = [r.order_date for r in affected.filter(F.col("order_date").isNotNull()).distinct().collect()]
-        (
-            merged.repartition("bucket").sortWithinPartitions("order_date")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(self.path("latest"))
+    # -- totals query --------------------------------------------------------
+
+    def on_time_copies(self, lines: DataFrame) -> DataFrame:
+        """On-time good lines keyed by order line, in the shape the keyed state expects."""
+        used, _ = split_on_time(good_lines(classify_lines(lines)), self.late_after_days)
+        return used.select(
+            *resend_key(F.col("sls_ord_num"), F.col("sls_prd_key")),
+            F.date_format("arrived_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("arrival"),
+            "file_name",
+            "line_no",
+            F.date_diff("order_date", F.lit(_EPOCH).cast("date")).alias("order_day"),
+            F.col("sls_sales").alias("sales"),
+            F.col("sls_quantity").alias("quantity"),
         )
+
+    def apply_deltas(self, deltas: DataFrame, batch_id: int) -> None:
+        """Apply one batch of copy changes to the per-(date, order) table, touched dates only."""
+        changes = deltas.select(
+            F.date_add(F.lit(_EPOCH).cast("date"), F.col("order_day")).alias("order_date"),
+            "key_ord",
+            F.col("sign").cast("bigint").alias("lines"),
+            "sales",
+            F.col("sales_known").cast("bigint").alias("sales_known"),
+            "quantity",
+            F.col("quantity_known").cast("bigint").alias("quantity_known"),
+        ).checkpoint(eager=True)
+        # One date per calendar day the batch touched.
+        dates = [r.order_date for r in changes.select("order_date").distinct().collect()]
         if not dates:
             return
-        touched_dates = self.spark.createDataFrame([(d,) for d in dates], "order_date DATE")
-        latest = self.spark.read.parquet(self.path("latest")).filter(F.col("order_date").isin(dates))
-        totals = touched_dates.join(daily_totals(latest), "order_date", "left").fillna(
-            0, ["total_quantity", "order_lines", "orders"]
+        stored = self.order_lines().filter(F.col("order_date").isin(dates))
+        done = {r.order_date for r in stored.filter(F.col("applied_batch") >= batch_id).select("order_date").distinct().collect()}
+        todo = [d for d in dates if d not in done]
+        if not todo:
+            return
+        previous = stored.filter(F.col("order_date").isin(todo)).drop("applied_batch")
+        merged = (
+            previous.unionByName(changes.filter(F.col("order_date").isin(todo)))
+            .groupBy("order_date", "key_ord")
+            .agg(*[F.sum(c).alias(c) for c in ("lines", "sales", "sales_known", "quantity", "quantity_known")])
+            .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+            .checkpoint(eager=True)
         )
         (
-            totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_date").parquet(self.path("daily_totals"))
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("order_date").parquet(self.path("order_lines"))
         )
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of landed lines (idempotent for a given batch id)."""
-        batch = batch.groupBy("file_name", "line_no").agg(F.min(F.struct("arrived_at", "line")).alias("_f")).select(
-            "file_name", "line_no", F.col("_f.arrived_at").alias("arrived_at"), F.col("_f.line").alias("line")
-        )
-        taken = self._taken_before(batch_id)
-        if taken is not None:
-            batch = batch.join(taken, ["file_name", "line_no"], "left_anti")
-        classified = classify_lines(batch).checkpoint(eager=True)
-        good = good_lines(classified)
-        self._write_batch(good, "ingested", batch_id)
-        self._write_batch(bad_lines(classified), "quarantine", batch_id)
-        used, aside = split_on_time(self.spark.read.parquet(f"{self.path('ingested')}/batch_id={batch_id}"), self.late_after_days)
-        self._write_batch(aside, "set_aside", batch_id)
-        self._merge_latest(used)
+    # -- running -----------------------------------------------------------
 
-    def run_available(self) -> None:
-        """Process every file in the landing folder, then stop (restartable)."""
-        source = (
+    def _source(self) -> DataFrame:
+        return (
             self.spark.readStream.schema(EXTRACT_LINES_DDL)
             .option("maxFilesPerTrigger", self.files_per_batch)
             .parquet(self.landing_dir)
         )
-        query = (
-            source.writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self.path("_checkpoint"))
+
+    def run_available(self) -> None:
+        """Process every file in the landing folder with both queries, then stop (restartable)."""
+        ingest = (
+            self._source()
+            .dropDuplicates(["file_name", "line_no"])
+            .writeStream.foreachBatch(self.ingest_batch)
+            .option("checkpointLocation", self.path("_checkpoint_ingest"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        deltas = self.on_time_copies(self._source()).groupBy("key_ord", "key_prd").applyInPandasWithState(
+            copy_changes, DELTA_SCHEMA, COPY_STATE, "append", GroupStateTimeout.NoTimeout
+        )
+        totals = (
+            deltas.writeStream.foreachBatch(self.apply_deltas)
+            .outputMode("append")
+            .option("checkpointLocation", self.path("_checkpoint_totals"))
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        for query in (ingest, totals):
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
