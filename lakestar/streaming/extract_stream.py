@@ -48,6 +48,8 @@ COPY_STATE = "arrival STRING, file_name STRING, line_no INT, order_day INT, sale
 # One change to the counted copies: sign +1 adds a copy, -1 retracts one.
 DELTA_SCHEMA = "order_day INT, key_ord STRING, sign INT, sales BIGINT, sales_known INT, quantity BIGINT, quantity_known INT"
 
+DELTA_COLUMNS = ["order_day", "key_ord", "sign", "sales", "sales_known", "quantity", "quantity_known"]
+
 ORDER_LINES_DDL = (
     "order_date DATE, key_ord STRING, lines BIGINT, sales BIGINT, sales_known BIGINT, quantity BIGINT, "
     "quantity_known BIGINT, applied_batch BIGINT"
@@ -80,26 +82,17 @@ def copy_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     counted = tuple(state.get) if state.exists else None
     best = counted
     for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["arrival", "file_name", "line_no"]).iloc[-1]
-        candidate = (
-            top["arrival"],
-            top["file_name"],
-            int(top["line_no"]),
-            int(top["order_day"]),
-            _value(top["sales"]),
-            _value(top["quantity"]),
-            top["key_ord"],
-        )
-        if best is None or candidate[:3] > best[:3]:
-            best = candidate
+        for arrival, file_name, line_no, order_day, sales, quantity, key_ord in zip(
+            pdf["arrival"], pdf["file_name"], pdf["line_no"], pdf["order_day"], pdf["sales"], pdf["quantity"], pdf["key_ord"]
+        ):
+            if best is None or (arrival, file_name, int(line_no)) > best[:3]:
+                best = (arrival, file_name, int(line_no), int(order_day), _value(sales), _value(quantity), key_ord)
     if best is None or best == counted:
         return
     rows = [_delta(counted, -1)] if counted is not None else []
     rows.append(_delta(best, 1))
     state.update(best)
-    yield pd.DataFrame(rows, columns=["order_day", "key_ord", "sign", "sales", "sales_known", "quantity", "quantity_known"])
+    yield pd.DataFrame.from_records(rows, columns=DELTA_COLUMNS)
 
 
 @dataclass
