@@ -23,6 +23,7 @@ from lakestar.functions.semantics import match_key
 from lakestar.operators.temporal import attach_valid_version
 from lakestar.plans import clusters, estimates, explore, extracts, quality, reports, silver, trends
 from lakestar.plans.gold import Star, star_sql
+from lakestar.plans.refresh import write_quality_summary
 from lakestar.plans.warehouse import Warehouse
 from lakestar.session import new_run_folder
 from lakestar.sources.tables import read_extract_lines, read_sources, read_table
@@ -321,7 +322,9 @@ def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_summary(check_inputs(spark, source_dir))
+    """Every check's violation count and status, also appended to the warehouse's quality table."""
+    wh = published_warehouse(spark, source_dir)
+    return write_quality_summary(wh, uuid.uuid4().hex, AS_OF, check_inputs(spark, source_dir))
 
 
 # -- history, estimates and segments -------------------------------------------

@@ -28,9 +28,12 @@ def check_inputs(wh: Warehouse, as_of: dt.date) -> quality.CheckInputs:
     return quality.CheckInputs(bronze=bronze, silver=wh.silver(), star=wh.star(), as_of=as_of)
 
 
-def write_quality_summary(wh: Warehouse, run_id: str, as_of: dt.date) -> DataFrame:
-    """Run every check, append the summary (with run id and as-of) to the quality table."""
-    summary = quality.quality_summary(check_inputs(wh, as_of))
+def write_quality_summary(wh: Warehouse, run_id: str, as_of: dt.date, inputs: quality.CheckInputs | None = None) -> DataFrame:
+    """Run every check, append the summary (with run id and as-of) to the quality table.
+
+    ``inputs`` defaults to the warehouse's own bronze, silver and gold tables.
+    """
+    summary = quality.quality_summary(inputs or check_inputs(wh, as_of))
     stamped = summary.select(F.lit(run_id).alias("run_id"), F.lit(as_of).alias("as_of"), "*")
     stamped.write.mode("append").parquet(f"{wh.ops_root}/quality_summary")
     return wh.spark.read.parquet(f"{wh.ops_root}/quality_summary").filter(F.col("run_id") == run_id).drop("run_id", "as_of")
