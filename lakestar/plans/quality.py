@@ -173,9 +173,11 @@ def check_all_orphans(silver: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# Plausible yyyyMMdd integers lie between these bounds (inclusive).
+# Plausible yyyyMMdd integers lie between these bounds (inclusive), as do parsed dates.
 RAW_DATE_LOW = 19000101
 RAW_DATE_HIGH = 20500101
+EARLIEST_PLAUSIBLE_DATE = dt.date(1900, 1, 1)
+LATEST_PLAUSIBLE_DATE = dt.date(2050, 1, 1)
 
 
 def check_date_range(df: DataFrame, cols: tuple[str, ...] = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")) -> DataFrame:
@@ -193,6 +195,21 @@ def check_date_range(df: DataFrame, cols: tuple[str, ...] = ("sls_order_dt", "sl
     return _union(parts)
 
 
+def check_date_bounds(df: DataFrame, cols: tuple[str, ...] = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")) -> DataFrame:
+    """Parsed dates outside the plausible range (column_name, value, rows), for silver sales."""
+    low, high = F.lit(EARLIEST_PLAUSIBLE_DATE), F.lit(LATEST_PLAUSIBLE_DATE)
+    parts = []
+    for c in cols:
+        v = F.col(c)
+        parts.append(
+            df.filter((v < low) | (v > high))
+            .groupBy(v.alias("value"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(c).alias("column_name"), "value", "rows")
+        )
+    return _union(parts)
+
+
 def arithmetic_faults(df: DataFrame) -> DataFrame:
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     bad = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
