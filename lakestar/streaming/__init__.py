@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming ingestion of daily sales extract files."""
