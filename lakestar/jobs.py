@@ -373,6 +373,11 @@ def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.shipping_lead_times(star(spark, source_dir))
 
 
+def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per first-order month and how many ordered again 3, 6 and 12 months later."""
+    return trends.customer_retention_by_cohort(star(spark, source_dir))
+
+
 def sales_extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.quarantined_lines(read_extract_lines(spark, source_dir))
 

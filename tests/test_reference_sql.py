@@ -60,6 +60,7 @@ STAR_CASES = [
     *[(getattr(jobs, name), sql) for name, sql in quality.CHECK_SQL.items()],
     (jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
     (jobs.shipping_lead_times, trends.SHIPPING_LEAD_TIMES_SQL),
+    (jobs.customer_retention_by_cohort, trends.CUSTOMER_RETENTION_BY_COHORT_SQL),
 ]
 
 SOURCE_CASES = [
