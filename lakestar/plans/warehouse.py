@@ -18,6 +18,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -306,12 +307,28 @@ class Warehouse:
             counts[rel] = self.write_parquet(df, f"{folder}/{rel}", f"gold_{rel}")
             return self.spark.read.parquet(f"{folder}/{rel}")
 
-        customers = write(gold_plans.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), "dim_customers")
-        products = write(gold_plans.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "dim_products")
+        # The two dimensions are independent, and so are the two reports: each
+        # pair is built and written as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            customers_job = pool.submit(
+                lambda: write(
+                    gold_plans.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+                    "dim_customers",
+                )
+            )
+            products_job = pool.submit(
+                lambda: write(gold_plans.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "dim_products")
+            )
+            customers, products = customers_job.result(), products_job.result()
         fact = write(gold_plans.fact_sales(silver["crm_sales_details"], products, customers, self.settings.broadcast_rows), "fact_sales")
         star = gold_plans.Star(fact_sales=fact, dim_customers=customers, dim_products=products)
-        write(report_plans.report_customers(star, as_of), "report_customers")
-        write(report_plans.report_products(star, as_of), "report_products")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            report_jobs = [
+                pool.submit(lambda: write(report_plans.report_customers(star, as_of), "report_customers")),
+                pool.submit(lambda: write(report_plans.report_products(star, as_of), "report_products")),
+            ]
+            for job in report_jobs:
+                job.result()
         for rel in GOLD_RELATIONS:
             self._point("gold", rel, f"{folder}/{rel}")
         self._record_step(run_id, "gold_publish", folder, as_of)
