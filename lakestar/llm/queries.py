@@ -65,8 +65,7 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each document is used in a corpus with target shares of good, poor and toxic text."""
     docs, labels = _read(spark, source_dir, "documents"), _read(spark, source_dir, "labels")
-    mixed = source_mixing.mix(docs.select("doc_id", "source", "text"), domain_labels(labels), DOMAIN_SHARES)
-    return mixed.select("doc.doc_id", "doc.source", "tokens", "chances", "rate", "copies")
+    return source_mixing.mixing_rates(docs, domain_labels(labels), DOMAIN_SHARES)
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

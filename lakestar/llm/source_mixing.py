@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -64,8 +65,13 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"[\x20\x09-\x0D]+")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it stands in the result."""
+    return F.transform(F.array(value), lambda v: use(v))[0]
+
+
 def _binned(value: Column, edges: tuple[float, ...]) -> Column:
-    return sum(((value > edge).cast("int") for edge in edges), F.lit(0))
+    return _once(value, lambda v: sum(((v > edge).cast("int") for edge in edges), F.lit(0)))
 
 
 def _measures(telling: dict[str, list[str]]) -> dict[str, tuple[float, ...]]:
@@ -74,19 +80,28 @@ def _measures(telling: dict[str, list[str]]) -> dict[str, tuple[float, ...]]:
 
 
 def measure(docs: DataFrame, telling: dict[str, list[str]]) -> DataFrame:
-    """Tokens (words) and the bins of each document: the columns of ``docs``, tokens, and one per measure."""
+    """Tokens (words) and the bins of each document: the columns of ``docs``, tokens, and one per measure.
+
+    The measures leave a generator of one row each, across which Spark does not
+    copy expressions, so that each text is taken apart once however often they are used.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     chars = F.greatest(F.char_length(text), F.lit(1))
-    tokens = F.when(F.trim(text) == "", 0).otherwise(F.size("words"))
-    values = {
-        "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")) / chars,
-        "capitals": F.regexp_count(text, F.lit("[A-Z]")) / chars,
-        "variety": F.size("different") / F.greatest(F.size("words"), F.lit(1)) * F.least(F.lit(1.0), F.sqrt(F.size("words") / 200)),
-    }
-    for i, known in enumerate(telling.values()):
-        values[f"telling_{i}"] = F.size(F.array_intersect("different", F.split(F.lit(" ".join(known)), " ")))
-    out = docs.withColumn("words", _words(F.col("text"))).withColumn("different", F.array_distinct("words"))
-    return out.withColumns({"tokens": tokens.cast("bigint"), **{k: _binned(values[k], edges) for k, edges in _measures(telling).items()}}).drop("words", "different")
+
+    def measures(words: Column, different: Column) -> Column:
+        n = F.size(words)
+        values = {
+            "symbols": F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")) / chars,
+            "capitals": F.char_length(F.regexp_replace(text, "[^A-Z]+", "")) / chars,
+            "variety": F.size(different) / F.greatest(n, F.lit(1)) * F.least(F.lit(1.0), F.sqrt(n / 200)),
+        }
+        for i, known in enumerate(telling.values()):
+            values[f"telling_{i}"] = F.size(F.array_intersect(different, F.split(F.lit(" ".join(known)), " ")))
+        tokens = F.when(F.trim(text) == "", 0).otherwise(n).cast("bigint").alias("tokens")
+        return F.struct(tokens, *[_binned(values[k], edges).alias(k) for k, edges in _measures(telling).items()])
+
+    row = _once(_words(F.col("text")), lambda words: _once(F.array_distinct(words), lambda different: measures(words, different)))
+    return docs.select("*", F.inline(F.array(row)))
 
 
 def telling_words(labelled: DataFrame) -> dict[str, list[str]]:
@@ -111,14 +126,19 @@ def telling_words(labelled: DataFrame) -> dict[str, list[str]]:
     return {domain: words for domain, words in sorted(found.items()) if words}
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame) -> DomainModel:
-    """Learn from ``labels`` (doc_id, domain); null domains are left out, of several labels the smallest counts."""
+def fit_domains(docs: DataFrame, labels: DataFrame) -> tuple[DomainModel, DataFrame]:
+    """The model, and the measures (doc_id, tokens and bins) of every document.
+
+    ``labels`` has doc_id and domain; null domains are left out, and of several
+    labels the smallest counts.
+    """
     marks = labels.filter("domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
     plain = docs.select("doc_id", "text")
     sampled = marks.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS)
     telling = telling_words(plain.join(F.broadcast(sampled), "doc_id"))
     measures = _measures(telling)
-    bins = measure(plain, telling).drop("text").join(marks, "doc_id")
+    measured = measure(plain, telling).drop("text").checkpoint()
+    bins = measured.join(marks, "doc_id")
     rows = (
         bins.select("domain", F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), F.col(k).alias("bin")) for k in measures])).alias("m"))
         .groupBy("domain", "m.measure", "m.bin")
@@ -136,7 +156,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame) -> DomainModel:
         for m, edges in measures.items()
         for b in range(len(edges) + 1)
     }
-    return DomainModel(sorted(sizes), telling, {d: math.log(n / total) for d, n in sizes.items()}, chances)
+    return DomainModel(sorted(sizes), telling, {d: math.log(n / total) for d, n in sizes.items()}, chances), measured
 
 
 def domain_chances(model: DomainModel) -> Column:
@@ -165,20 +185,15 @@ def _rate(chances: Column, errors: list[list[float]]) -> Column:
     return F.aggregate(steps, F.lit(1.0), step)
 
 
-def mix(docs: DataFrame, labels: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Rates that bring ``docs`` (doc_id, text) to target ``shares`` of tokens by domain.
-
-    Columns: doc, a struct of all columns of ``docs``; tokens (words); chances, by
-    domain; rate; and copies, the rate rounded up or down at random by doc_id.
+def fit_rates(model: DomainModel, measured: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Chances by domain and the rate of each combination of bins.
 
     Targets are the largest totals that every domain with a share can meet without
     being repeated.  Domains without a share have the target zero.  Without labels
     there are no domains, and every rate is one.
     """
-    shared_root(docs.sparkSession)
-    model = fit_domains(docs, labels)
     bins = list(_measures(model.telling))
-    cells = measure(docs.select("text"), model.telling).groupBy(*bins).agg(F.sum("tokens").alias("held"))
+    cells = measured.groupBy(*bins).agg(F.sum("tokens").alias("held"))
     chances = domain_chances(model) if model.domains else F.array().cast("array<double>")
     cells = cells.coalesce(1).withColumn("chances", chances).checkpoint()
 
@@ -199,16 +214,34 @@ def mix(docs: DataFrame, labels: DataFrame, shares: dict[str, float]) -> DataFra
             break
 
     by_domain = F.map_from_arrays(F.array(*map(F.lit, model.domains)).cast("array<string>"), F.col("chances"))
-    rated = cells.withColumn("rate", _rate(F.col("chances"), errors)).withColumn("chances", by_domain).drop("held").checkpoint()
-    source = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
-    # One row for each combination of bins: the table cannot outgrow a broadcast.
-    joined = measure(source, model.telling).join(F.broadcast(rated), bins)
+    return cells.withColumn("rate", _rate(F.col("chances"), errors)).withColumn("chances", by_domain).drop("held").checkpoint()
+
+
+def _with_rates(measured: DataFrame, model: DomainModel, rates: DataFrame) -> DataFrame:
+    """Add chances, rate and copies, the rate rounded up or down at random by doc_id."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    return joined.select("doc", "tokens", "chances", "rate", F.floor(F.col("rate") + draw).alias("copies"))
+    # One row for each combination of bins: the table cannot outgrow a broadcast.
+    joined = measured.join(F.broadcast(rates), list(_measures(model.telling)))
+    return joined.withColumn("copies", F.floor(F.col("rate") + draw))
+
+
+def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Rates that bring ``docs`` (doc_id, text) to target ``shares`` of tokens by domain.
+
+    Columns: doc_id, tokens (words), chances (by domain), rate and copies.  A null
+    or empty text has no tokens; repeated rows are rated alike.
+    """
+    shared_root(docs.sparkSession)
+    model, measured = fit_domains(docs, labels)
+    rated = _with_rates(measured, model, fit_rates(model, measured, shares))
+    return rated.select("doc_id", "tokens", "chances", "rate", "copies")
 
 
 def sample_mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float]) -> DataFrame:
     """The documents that the mix uses, with their rate and number of copies as last columns."""
+    shared_root(docs.sparkSession)
     rate, copies = free_name(docs, "rate"), free_name(docs, "copies")
-    used = mix(docs, labels, shares).filter("copies > 0")
+    model, measured = fit_domains(docs, labels)
+    source = measure(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), model.telling)
+    used = _with_rates(source, model, fit_rates(model, measured, shares)).filter("copies > 0")
     return used.select("doc.*", F.col("rate").alias(rate), F.col("copies").alias(copies))
