@@ -188,9 +188,10 @@ def _rate(chances: Column, errors: list[list[float]]) -> Column:
 def fit_rates(model: DomainModel, measured: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Chances by domain and the rate of each combination of bins.
 
-    Targets are the largest totals that every domain with a share can meet without
-    being repeated.  Domains without a share have the target zero.  Without labels
-    there are no domains, and every rate is one.
+    The domain with the largest share is used whole and sets the size of the mix.
+    Others are cut down to their share of it; one that holds less is used whole too,
+    not repeated.  Domains without a share have the target zero.  Without labels there
+    are no domains, and every rate is one.
     """
     bins = list(_measures(model.telling))
     cells = measured.groupBy(*bins).agg(F.sum("tokens").alias("held"))
@@ -205,9 +206,10 @@ def fit_rates(model: DomainModel, measured: DataFrame, shares: dict[str, float])
     errors: list[list[float]] = []
     now = held = tokens_by_domain(errors)
     goal = [shares.get(d, 0.0) for d in model.domains]
-    total = min((h / g for h, g in zip(held, goal, strict=True) if g > 0), default=0.0)
+    total = next((h / g for g, h in sorted(zip(goal, held, strict=True), reverse=True) if g > 0 and h > 0), 0.0)
+    targets = [min(h, total * g) for h, g in zip(held, goal, strict=True)]
     for _ in range(STEPS if total else 0):
-        missed = [a - total * g for a, g in zip(now, goal, strict=True)]
+        missed = [a - t for a, t in zip(now, targets, strict=True)]
         errors.append([e / h if h else 0.0 for e, h in zip(missed, held, strict=True)])
         before, now = now, tokens_by_domain(errors)
         if max(abs(a - b) for a, b in zip(now, before, strict=True)) < LEAST_MOVE * sum(held):
