@@ -90,8 +90,8 @@ def percent_text(part: ColumnLike, whole: ColumnLike) -> Column:
     Computed in exact integer arithmetic, so no binary rounding creeps in.
     NULL when the whole is 0 or NULL.
     """
-    num = _col(part).cast("bigint") * F.lit(10000)
-    den = _col(whole).cast("bigint")
+    num = (_col(part).cast("decimal(19,0)") * F.lit(10000)).cast("decimal(30,0)")
+    den = _col(whole).cast("decimal(30,0)")
     negative = (num < 0) != (den < 0)
     hundredths = F.call_function(
         "div", F.abs(num) * 2 + F.abs(den), F.nullif(F.abs(den), F.lit(0)) * 2

@@ -96,7 +96,8 @@ def merge_extract_sales(target: DataFrame, rows: DataFrame) -> DataFrame:
     keys = winners.select("key_ord", "key_prd")
     kept = (
         target.select(*SALES_COLUMNS, *resend_key(F.col("sls_ord_num"), F.col("sls_prd_key")))
-        .join(keys, ["key_ord", "key_prd"], "left_anti")
+        .alias("t")
+        .join(keys.alias("k"), F.col("t.key_ord").eqNullSafe(F.col("k.key_ord")) & F.col("t.key_prd").eqNullSafe(F.col("k.key_prd")), "left_anti")
         .select(*SALES_COLUMNS)
     )
     return kept.unionByName(winners.select(*SALES_COLUMNS))

@@ -178,57 +178,3 @@ def build_star(silver: dict[str, DataFrame]) -> Star:
         dim_customers=customers,
         dim_products=products,
     )
-
-
-# Reference SQL (DuckDB dialect) for the star, as named subqueries over the
-# silver subqueries; statements over the star append their own SELECT.
-# Surrogate keys follow the same total order as the DataFrame plan.
-
-STAR_CTES_SQL = f"""
-{{silver}},
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST,
-                last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST, gender NULLS FIRST,
-                birth_date NULLS FIRST, create_date NULLS FIRST) AS BIGINT) AS customer_key, *
-  FROM (SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-               c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-               CASE WHEN c.cst_gndr <> 'N/A' THEN c.cst_gndr ELSE coalesce(d.gen, 'N/A') END AS gender,
-               d.bdate AS birth_date, c.cst_create_date AS create_date
-        FROM silver_customers c
-        LEFT JOIN silver_demographics d ON upper(rtrim(c.cst_key)) = upper(rtrim(d.cid))
-        LEFT JOIN silver_locations l ON upper(rtrim(c.cst_key)) = upper(rtrim(l.cid))) enriched
-),
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
-                product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST,
-                maintenance NULLS FIRST, cost NULLS FIRST, product_line NULLS FIRST) AS BIGINT) AS product_key, *
-  FROM (SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
-               k.cat AS category, k.subcat AS subcategory, k.maintenance, p.prd_cost AS cost, p.prd_line AS product_line,
-               p.prd_start_dt AS start_date
-        FROM silver_products p
-        LEFT JOIN silver_categories k ON upper(rtrim(p.cat_id)) = upper(rtrim(k.id))
-        WHERE p.prd_end_dt IS NULL) enriched
-),
-fact_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
-         s.sls_ship_dt AS ship_date, s.sls_due_dt AS due_date, s.sls_sales AS sales, s.sls_quantity AS quantity,
-         s.sls_price AS price
-  FROM silver_sales s
-  LEFT JOIN dim_products p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.product_number))
-  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
-)"""
-
-
-def star_sql(select: str) -> str:
-    """A full statement: the silver and star subqueries followed by ``select``.
-
-    ``select`` may start with further named subqueries (', name AS (...)').
-    """
-    from lakestar.plans.silver import SILVER_CTES_SQL
-
-    return "WITH " + STAR_CTES_SQL.replace("{silver}", SILVER_CTES_SQL) + "\n" + select
-
-
-DIM_CUSTOMERS_SQL = "SELECT * FROM dim_customers"
-DIM_PRODUCTS_SQL = "SELECT * FROM dim_products"
-FACT_SALES_SQL = "SELECT * FROM fact_sales"

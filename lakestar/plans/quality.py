@@ -212,7 +212,7 @@ def check_date_bounds(df: DataFrame, cols: tuple[str, ...] = ("sls_order_dt", "s
 
 def arithmetic_faults(df: DataFrame) -> DataFrame:
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q * p)
+    bad = s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0) | (s != q.cast("bigint") * p)
     return df.filter(bad).select("sls_sales", "sls_quantity", "sls_price")
 
 
@@ -317,8 +317,8 @@ def quality_summary(inputs: CheckInputs) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the bronze tables (registered under
-# their own names) and the silver and star subqueries of
-# ``lakestar.plans.gold.star_sql``; tests compare the checks above with them.
+# their own names) and the silver and star tables, after a first
+# named subquery; tests compare the checks above with them.
 
 
 def _key_sql(table: str, key: str, name: str) -> str:

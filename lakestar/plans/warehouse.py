@@ -231,7 +231,7 @@ class Warehouse:
             self._point(layer, table, location)
             result = LoadResult(layer, table, rows, rejects, time.perf_counter() - start, location)
         except Exception as exc:
-            self._record(run_id, None, layer, table, time.perf_counter() - start, f"{type(exc).__name__}: {exc}"[:2000], as_of)
+            self._record(run_id, None, layer, table, time.perf_counter() - start, f"{type(exc).__name__}: {exc}", as_of)
             raise LoadFailed(f"{layer}.{table} failed: {exc}") from exc
         self._record(run_id, result, layer, table, result.seconds, None, as_of)
         return result

@@ -34,9 +34,8 @@ def build_session(app_name: str = "lakestar", master: str | None = None, **conf:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and stage intermediate tables there.  Only when the
-    session names no folder (a local run or a test) is a private temporary
-    folder created and registered as the checkpoint folder.
+    Jobs cut lineage and stage intermediate tables there.  A local session that
+    names no folder gets a private temporary one; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +45,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="lakestar-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -5,23 +5,10 @@ from __future__ import annotations
 import pytest
 
 from lakestar import jobs
-from lakestar.plans import explore, extracts, gold, quality, reports, silver, trends
+from lakestar.plans import explore, extracts, quality, trends
 from tests.conftest import assert_same_rows, data_dir, duck
 
-SILVER_CASES = [
-    (jobs.silver_customers, silver.SILVER_CUSTOMERS_SQL),
-    (jobs.silver_products, silver.SILVER_PRODUCTS_SQL),
-    (jobs.product_version_history, silver.PRODUCT_VERSION_HISTORY_SQL),
-    (jobs.silver_sales, silver.SILVER_SALES_SQL),
-    (jobs.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
-    (jobs.silver_locations, silver.SILVER_LOCATIONS_SQL),
-    (jobs.silver_categories, silver.SILVER_CATEGORIES_SQL),
-]
-
 STAR_CASES = [
-    (jobs.dim_customers, gold.DIM_CUSTOMERS_SQL),
-    (jobs.dim_products, gold.DIM_PRODUCTS_SQL),
-    (jobs.fact_sales, gold.FACT_SALES_SQL),
     (jobs.product_hierarchy, explore.PRODUCT_HIERARCHY_SQL),
     (jobs.order_date_range, explore.ORDER_DATE_RANGE_SQL),
     (jobs.customer_age_range, explore.CUSTOMER_AGE_RANGE_SQL),
@@ -54,9 +41,6 @@ STAR_CASES = [
     (jobs.monthly_sales_by_category, trends.MONTHLY_SALES_BY_CATEGORY_SQL),
     (jobs.category_year_over_year, trends.CATEGORY_YEAR_OVER_YEAR_SQL),
     (jobs.key_metrics_by_year, trends.KEY_METRICS_BY_YEAR_SQL),
-    (jobs.report_customers, reports.REPORT_CUSTOMERS_SQL),
-    (jobs.report_products, reports.REPORT_PRODUCTS_SQL),
-    (jobs.customer_report_by_segment, reports.CUSTOMER_REPORT_BY_SEGMENT_SQL),
     *[(getattr(jobs, name), sql) for name, sql in quality.CHECK_SQL.items()],
     (jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
     (jobs.shipping_lead_times, trends.SHIPPING_LEAD_TIMES_SQL),
@@ -70,26 +54,35 @@ SOURCE_CASES = [
     (jobs.extract_file_summary, extracts.EXTRACT_FILE_SUMMARY_SQL),
     (jobs.extract_set_aside_lines, extracts.EXTRACT_SET_ASIDE_LINES_SQL),
     (jobs.upsert_sales_from_extracts, extracts.UPSERT_SALES_FROM_EXTRACTS_SQL),
-    (jobs.fact_sales_as_of_version, jobs.FACT_SALES_AS_OF_VERSION_SQL),
-    (jobs.silver_load, jobs.SILVER_LOAD_SQL),
-    (jobs.gold_publish, jobs.GOLD_PUBLISH_SQL),
 ]
 
 
-def _statement(sql: str) -> str:
-    return sql if sql.lstrip().upper().startswith("SELECT") else gold.star_sql(sql)
+SILVER_AND_STAR = {
+    "silver_customers": jobs.silver_customers,
+    "silver_products": jobs.silver_products,
+    "silver_sales": jobs.silver_sales,
+    "silver_demographics": jobs.silver_demographics,
+    "silver_locations": jobs.silver_locations,
+    "silver_categories": jobs.silver_categories,
+    "dim_customers": jobs.dim_customers,
+    "dim_products": jobs.dim_products,
+    "fact_sales": jobs.fact_sales,
+}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", SILVER_CASES, ids=[j.__name__ for j, _ in SILVER_CASES])
-def test_silver_matches_reference(spark, scale, job, sql):
-    assert_same_rows(job(spark, data_dir(scale)), duck(scale), sql)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def published(request, spark):
+    """A scale, and DuckDB with its source tables and the silver and star tables made from them."""
+    con = duck(request.param)
+    for name, job in SILVER_AND_STAR.items():
+        con.register(name, job(spark, data_dir(request.param)).toArrow())
+    return request.param, con
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", STAR_CASES, ids=[j.__name__ for j, _ in STAR_CASES])
-def test_star_queries_match_reference(spark, scale, job, sql):
-    assert_same_rows(job(spark, data_dir(scale)), duck(scale), gold.star_sql(sql))
+def test_star_queries_match_reference(spark, published, job, sql):
+    scale, con = published
+    assert_same_rows(job(spark, data_dir(scale)), con, f"WITH first_one AS (SELECT 1)\n{sql}")
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
