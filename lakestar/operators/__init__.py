@@ -1,2 +1,2 @@
 """Reusable DataFrame operators: cleansing, dense surrogate keys, size-checked joins,
-the as-of version join and partition layout."""
+and the as-of version join."""

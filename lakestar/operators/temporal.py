@@ -1,24 +1,17 @@
 """Attaching the version of a slowly changing record that was valid on a date.
 
-Spark has no as-of join.  Versions are few per key (a product's history),
-so they are gathered per key into one array of (start, tiebreak, end,
-payload) structs.  Each line then joins its key's array - broadcast when
-the version table is proven small, else by a shuffle of both sides on the
-key - and picks, with higher-order array functions, the greatest
-(start, tiebreak) version whose interval holds the date.  Lines are never
-exploded or regrouped, so a hot key costs nothing extra.
-
-If a key ever held more than ``max_versions_per_key`` versions, the arrays
-would grow without bound; the operator then switches to an exact
-equi-join on the key, a range filter and a per-line choice keyed by a
-line number, which shuffles the lines but has no per-key array.
+Spark has no as-of join.  The versions, the small side, are first turned into
+date ranges that do not overlap: a key's ranges begin where one of its versions
+begins or has ended, and each holds the version that wins there.  Lines then
+join on the key and the range, so each matches one row at most and is neither
+exploded nor regrouped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.operators.joins import broadcast_if_small
@@ -35,7 +28,6 @@ def attach_valid_version(
     tiebreak: str,
     payload: Sequence[str],
     broadcast_rows: int = 200_000,
-    max_versions_per_key: int = 10_000,
 ) -> DataFrame:
     """Add ``payload`` columns of the version valid on ``line_date`` (NULL when none is).
 
@@ -45,39 +37,21 @@ def attach_valid_version(
     """
     keyed = versions.select(
         version_key.alias("_vkey"),
-        F.col(start).alias("_start"),
-        F.col(tiebreak).alias("_tie"),
-        F.col(end).alias("_end"),
-        *[F.col(p).alias(f"_v_{p}") for p in payload],
+        F.col(start).cast("date").alias("_start"),
+        F.col(end).cast("date").alias("_end"),
+        F.struct(F.col(start), F.col(tiebreak), *[F.col(p).alias(f"_v_{p}") for p in payload]).alias("_version"),
     ).filter(F.col("_vkey").isNotNull() & F.col("_start").isNotNull())
-    fields = ["_start", "_tie", "_end", *[f"_v_{p}" for p in payload]]
-    widest = keyed.groupBy("_vkey").count().agg(F.max("count")).first()[0] or 0
-    if widest > max_versions_per_key:
-        return _attach_by_join(lines, keyed, line_key, line_date, payload)
-
-    per_key = keyed.groupBy("_vkey").agg(F.collect_list(F.struct(*fields)).alias("_versions"))
-    per_key = broadcast_if_small(per_key, broadcast_rows)
-    date = F.col("_line_date")
-    joined = lines.withColumn("_line_key", line_key).withColumn("_line_date", line_date).join(
-        per_key, F.col("_line_key") == F.col("_vkey"), "left"
-    )
-    valid = F.filter("_versions", lambda v: (v["_start"] <= date) & (v["_end"].isNull() | (date <= v["_end"])))
-    best = F.array_max(valid)
-    return joined.select(*lines.columns, *[best[f"_v_{p}"].alias(p) for p in payload])
-
-
-def _attach_by_join(lines: DataFrame, keyed: DataFrame, line_key: Column, line_date: Column, payload: Sequence[str]) -> DataFrame:
-    numbered = lines.withColumn("_line_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    probe = numbered.select("_line_id", line_key.alias("_line_key"), line_date.alias("_line_date"))
-    cond = (
+    edges = F.explode(F.array("_start", F.date_add("_end", 1))).alias("_from")
+    begins = keyed.select("_vkey", edges).filter("_from is not null").distinct()
+    valid = (F.col("_start") <= F.col("_from")) & (F.col("_end").isNull() | (F.col("_from") <= F.col("_end")))
+    winners = begins.join(keyed, "_vkey").groupBy("_vkey", "_from").agg(F.max(F.when(valid, F.col("_version"))).alias("_best"))
+    until = F.lead("_from").over(Window.partitionBy("_vkey").orderBy("_from"))
+    ranges = winners.withColumn("_until", until).filter("_best is not null")
+    ranges = broadcast_if_small(ranges, broadcast_rows)
+    within = (
         (F.col("_line_key") == F.col("_vkey"))
-        & (F.col("_start") <= F.col("_line_date"))
-        & (F.col("_end").isNull() | (F.col("_line_date") <= F.col("_end")))
-    )
-    best = (
-        probe.join(keyed, cond)
-        .groupBy("_line_id")
-        .agg(F.max(F.struct("_start", "_tie", *[f"_v_{p}" for p in payload])).alias("_best"))
+        & (F.col("_from") <= F.col("_line_date"))
+        & (F.col("_until").isNull() | (F.col("_line_date") < F.col("_until")))
     )
-    chosen = [F.col(f"_best._v_{p}").alias(p) for p in payload]
-    return numbered.join(best, "_line_id", "left").select(*lines.columns, *chosen)
+    joined = lines.withColumn("_line_key", line_key).withColumn("_line_date", line_date).join(ranges, within, "left")
+    return joined.select(*lines.columns, *[F.col(f"_best._v_{p}").alias(p) for p in payload])

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.config import DEFAULT_AS_OF, RunSettings
-from lakestar.operators.layout import spread_like
 from lakestar.plans import gold as gold_plans
 from lakestar.plans import reports as report_plans
 from lakestar.plans.silver import SILVER_BUILDERS
@@ -276,7 +275,7 @@ class Warehouse:
             source = bronze[table] if bronze is not None else self.table("bronze", table)
 
             def build(clean=clean, source=source):
-                return spread_like(clean(source, as_of), source), lambda: 0
+                return clean(source, as_of).hint("rebalance"), lambda: 0
 
             results.append(self._load(run_id, "silver", table, build, as_of))
         return results

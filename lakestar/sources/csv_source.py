@@ -37,7 +37,7 @@ def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")
         .option("enforceSchema", True)
         .csv(path)
     )
@@ -83,6 +83,6 @@ def write_source_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss]")
         .csv(path)
     )

@@ -6,12 +6,12 @@ import pytest
 
 from lakestar import jobs
 from tests.conftest import data_dir
-from tests.test_reference_sql import SILVER_CASES, SOURCE_CASES, STAR_CASES
+from tests.test_reference_sql import SILVER_AND_STAR, SOURCE_CASES, STAR_CASES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 # Jobs that load or merge tables do their work when called and return a small result.
 WRITING_JOBS = {jobs.silver_load, jobs.gold_publish, jobs.upsert_sales_from_extracts}
-ALL_JOBS = sorted({job for job, _ in SILVER_CASES + STAR_CASES + SOURCE_CASES} - WRITING_JOBS, key=lambda j: j.__name__)
+ALL_JOBS = sorted({job for job, _ in [(job, None) for job in SILVER_AND_STAR.values()] + STAR_CASES + SOURCE_CASES} - WRITING_JOBS, key=lambda j: j.__name__)
 
 
 def _plan(df, capsys) -> str:

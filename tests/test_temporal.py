@@ -24,7 +24,7 @@ def _brute(lines, versions):
     return sorted(out, key=str)
 
 
-def _check(spark, max_versions_per_key):
+def test_versions_match_brute_force(spark):
     rng = random.Random(3)
     base = dt.date(2020, 1, 1)
     versions = []
@@ -41,14 +41,5 @@ def _check(spark, max_versions_per_key):
     ldf = spark.createDataFrame(lines, "k STRING, d DATE")
     got = attach_valid_version(
         ldf, vdf, F.upper(F.rtrim("k")), F.col("d"), F.upper(F.rtrim("prd_key")), "start", "end", "prd_id", ["prd_id", "cost"],
-        max_versions_per_key=max_versions_per_key,
     )
     assert sorted((tuple(r) for r in got.collect()), key=str) == _brute(lines, versions)
-
-
-def test_version_arrays_match_brute_force(spark):
-    _check(spark, max_versions_per_key=10_000)
-
-
-def test_join_fallback_matches_brute_force(spark):
-    _check(spark, max_versions_per_key=0)
