@@ -10,7 +10,7 @@ with a chance above 0.999.
 
 Buckets never turn into all pairs.  Texts that share buckets with many others
 are close to what a group of copies descends from; each bucket compares its
-members with its two best connected texts only, and links join up through
+members with a few of the best connected ones only, and links join up through
 connected components.  Comparisons therefore grow with the number of texts,
 not with the square of a group's size.
 
@@ -44,6 +44,10 @@ SIMILARITY = 0.8
 KEYS = 16
 COMPONENTS_PER_KEY = 2
 
+#: Texts of a bucket that all its members are compared with: the best connected of
+#: each of so many random parts.
+HUBS = 12
+
 _LABEL = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -129,11 +133,9 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     shared = keyed.join(crowded, "key")
     votes = shared.groupBy("node").agg(F.sum("members").alias("votes"))
     ranked = shared.select("key", "node").join(votes, "node").checkpoint()
-    half = F.pmod(F.xxhash64("node") + F.pmod("key", F.lit(4)), F.lit(2)) == 0
+    part = F.pmod(F.xxhash64("node") + F.pmod("key", F.lit(4)), F.lit(HUBS))
     best = F.struct("votes", "node")
-    hubs = ranked.groupBy("key").agg(
-        F.array_compact(F.array(F.max(F.when(half, best)), F.max(F.when(~half, best)))).alias("hubs")
-    )
+    hubs = ranked.groupBy("key").agg(F.array_compact(F.array(*[F.max(F.when(part == i, best)) for i in range(HUBS)])).alias("hubs"))
     pairs = ranked.select("key", "node").join(hubs, "key").select("node", F.explode("hubs.node").alias("hub"))
     return pairs.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
