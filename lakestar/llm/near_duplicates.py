@@ -46,7 +46,7 @@ COMPONENTS_PER_KEY = 2
 
 #: Texts of a bucket that all its members are compared with: the best connected of
 #: each of so many random parts.
-HUBS = 12
+HUBS = 6
 
 _LABEL = np.uint64(0xC2B2AE3D27D4EB4F)
 
