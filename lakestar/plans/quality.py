@@ -182,17 +182,10 @@ LATEST_PLAUSIBLE_DATE = dt.date(2050, 1, 1)
 
 def check_date_range(df: DataFrame, cols: tuple[str, ...] = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")) -> DataFrame:
     """Integer dates that are not plausible yyyyMMdd values: (column_name, value, rows)."""
-    parts = []
-    for c in cols:
-        v = F.col(c)
-        bad = (v <= 0) | (F.length(v.cast("string")) != 8) | (v > RAW_DATE_HIGH) | (v < RAW_DATE_LOW)
-        parts.append(
-            df.filter(v.isNotNull() & bad)
-            .groupBy(v.cast("int").alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(c).alias("column_name"), "value", "rows")
-        )
-    return _union(parts)
+    dates = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("value")) for c in cols]))
+    v = F.col("value")
+    bad = (v <= 0) | (F.length(v.cast("string")) != 8) | (v > RAW_DATE_HIGH) | (v < RAW_DATE_LOW)
+    return df.select(dates.alias("date")).select("date.*").filter(bad).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
 
 
 def check_date_bounds(df: DataFrame, cols: tuple[str, ...] = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")) -> DataFrame:

@@ -29,22 +29,24 @@ def check_inputs(wh: Warehouse, as_of: dt.date) -> quality.CheckInputs:
 
 
 def write_quality_summary(wh: Warehouse, run_id: str, as_of: dt.date, inputs: quality.CheckInputs | None = None) -> DataFrame:
-    """Run every check, append the summary (with run id and as-of) to the quality table.
+    """Run every check and store the summary with its as-of date in the run's folder of the quality table.
 
-    ``inputs`` defaults to the warehouse's own bronze, silver and gold tables.
+    A run that is resumed replaces its summary.  ``inputs`` defaults to the warehouse's own bronze, silver and gold tables.
     """
     summary = quality.quality_summary(inputs or check_inputs(wh, as_of))
-    stamped = summary.select(F.lit(run_id).alias("run_id"), F.lit(as_of).alias("as_of"), "*")
-    stamped.write.mode("append").parquet(f"{wh.ops_root}/quality_summary")
-    return wh.spark.read.parquet(f"{wh.ops_root}/quality_summary").filter(F.col("run_id") == run_id).drop("run_id", "as_of")
+    folder = f"{wh.ops_root}/quality_summary/run_id={run_id}"
+    summary.select(F.lit(as_of).alias("as_of"), "*").write.mode("overwrite").parquet(folder)
+    return wh.spark.read.parquet(folder).drop("as_of")
 
 
 def refresh(wh: Warehouse, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_id: str | None = None,
-            resume: bool = False, source_format: str = "csv", reset: bool = False) -> str:
+            resume: bool = False, source_format: str = "csv", reset: bool = False,
+            paths: dict[str, str] | None = None) -> str:
     """Run (or resume) a refresh from source files to gold and the quality summary; return its run id.
 
     With ``resume`` and no ``run_id`` the most recent unfinished run is
-    resumed; if there is none a new run starts.  Any load error is recorded
+    resumed; if there is none a new run starts.  ``paths`` names the source
+    files of tables that are not at ``<source_dir>/<table>``.  Any load error is recorded
     in the audit log and raised.
     """
     wh.init(reset=reset)
@@ -54,7 +56,7 @@ def refresh(wh: Warehouse, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_
     done = wh._completed(run_id)
     steps = wh._steps_done(run_id)
 
-    bronze = wh.load_bronze(source_dir, run_id, source_format, as_of, skip={k: v for k, v in done.items() if k[0] == "bronze"})
+    bronze = wh.load_bronze(source_dir, run_id, source_format, as_of, skip={k: v for k, v in done.items() if k[0] == "bronze"}, paths=paths)
     reloaded_bronze = {r.table_name for r in bronze if not r.skipped}
     silver_skip = {k: v for k, v in done.items() if k[0] == "silver" and k[1] not in reloaded_bronze}
     silver = wh.load_silver(run_id, as_of, skip=silver_skip)

@@ -29,7 +29,7 @@ from lakestar.config import DEFAULT_AS_OF, RunSettings
 from lakestar.plans import gold as gold_plans
 from lakestar.plans import reports as report_plans
 from lakestar.plans.silver import SILVER_BUILDERS
-from lakestar.sources.csv_source import read_source, split_rejects
+from lakestar.sources.csv_source import count_blank_lines, read_source, split_rejects
 from lakestar.sources.schemas import SOURCE_TABLES, bronze_schema
 from lakestar.sources.tables import read_table
 
@@ -76,6 +76,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.name = name
         self.settings = settings or RunSettings()
+        self._gold_folder: str | None = None
 
     # -- namespaces and tables -------------------------------------------------
 
@@ -94,7 +95,8 @@ class Warehouse:
 
         With ``reset`` the layers start empty: their tables are dropped from
         the catalog (the tables are external, so their folders stay where
-        they are) and earlier loads are not registered again.
+        they are) and the log records the reset, so that no later session
+        registers earlier loads again.
         """
         for layer in LAYERS:
             ns = self.namespace(layer)
@@ -103,8 +105,9 @@ class Warehouse:
                 for t in self.spark.catalog.listTables(ns):
                     if not t.isTemporary:
                         self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{t.name}")
-        if not reset:
-            self._register_from_log()
+        if reset:
+            self._record_step(uuid.uuid4().hex, "reset", None, DEFAULT_AS_OF)
+        self._register_from_log()
 
     def define_tables(self, layer: str, run_id: str = "defined") -> None:
         """Register the six typed tables of a bronze or silver layer, empty, where none exists yet.
@@ -131,6 +134,13 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
     def table(self, layer: str, table: str) -> DataFrame:
+        """A relation of the warehouse; gold relations all come from one publication.
+
+        The publication is the one recorded when this object last called
+        :meth:`init` or published gold itself.
+        """
+        if layer == "gold" and self._gold_folder:
+            return self.spark.read.parquet(f"{self._gold_folder}/{table}")
         return self.spark.table(self.qualified(layer, table))
 
     def write_parquet(self, df: DataFrame, location: str, label: str) -> int:
@@ -152,7 +162,9 @@ class Warehouse:
     def _read_ops(self, table: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.ops_root}/{table}")
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def audit_log(self) -> DataFrame:
@@ -173,10 +185,15 @@ class Warehouse:
     def _record_step(self, run_id: str, step: str, location: str | None, as_of: dt.date) -> None:
         self._append([(run_id, step, "success", location, as_of, _now())], STEP_SCHEMA, "refresh_steps")
 
+    def _since_reset(self, log: DataFrame) -> DataFrame:
+        """Records of a log that no reset followed."""
+        reset = self.steps_log().filter(F.col("step") == "reset").agg(F.max("logged_at")).first()[0]
+        return log if reset is None else log.filter(F.col("logged_at") > F.lit(reset).cast("timestamp_ntz"))
+
     def _completed(self, run_id: str) -> dict[tuple[str, str], str]:
         """(layer, table) -> folder of the loads that succeeded in ``run_id``."""
         done = (
-            self.audit_log()
+            self._since_reset(self.audit_log())
             .filter((F.col("run_id") == run_id) & (F.col("status") == "success"))
             .select("layer", "table_name", "location", "logged_at")
             .collect()
@@ -189,13 +206,13 @@ class Warehouse:
         return {k: v[0] for k, v in latest.items()}
 
     def _steps_done(self, run_id: str) -> dict[str, str | None]:
-        rows = self.steps_log().filter(F.col("run_id") == run_id).select("step", "location").collect()
+        rows = self._since_reset(self.steps_log()).filter(F.col("run_id") == run_id).select("step", "location").collect()
         return {r.step: r.location for r in rows}
 
     def _register_from_log(self) -> None:
         """Point every table at the folder of its latest successful load (new sessions)."""
         latest = (
-            self.audit_log()
+            self._since_reset(self.audit_log())
             .filter(F.col("status") == "success")
             .groupBy("layer", "table_name")
             .agg(F.max_by("location", "logged_at").alias("location"))
@@ -204,15 +221,19 @@ class Warehouse:
         for r in latest:
             if not self.spark.catalog.tableExists(self.qualified(r.layer, r.table_name)):
                 self._point(r.layer, r.table_name, r.location)
-        gold = self.steps_log().filter(F.col("step") == "gold_publish").agg(F.max_by("location", "logged_at").alias("location")).collect()
-        if gold and gold[0].location:
-            for rel in GOLD_RELATIONS:
-                if not self.spark.catalog.tableExists(self.qualified("gold", rel)):
-                    self._point("gold", rel, f"{gold[0].location}/{rel}")
+        published = self._since_reset(self.steps_log()).filter(F.col("step") == "gold_publish")
+        self._gold_folder = published.agg(F.max_by("location", "logged_at")).first()[0]
+        if self._gold_folder:
+            self._point_gold()
+
+    def _point_gold(self) -> None:
+        """Point the five gold tables of the catalog at the recorded publication."""
+        for rel in GOLD_RELATIONS:
+            self._point("gold", rel, f"{self._gold_folder}/{rel}")
 
     def unfinished_run(self) -> str | None:
         """The most recent run that started but never completed, if any."""
-        started = self.audit_log().groupBy("run_id").agg(F.max("logged_at").alias("t"))
+        started = self._since_reset(self.audit_log()).groupBy("run_id").agg(F.max("logged_at").alias("t"))
         finished = self.steps_log().filter(F.col("step") == "refresh_complete").select("run_id")
         pending = started.join(finished, "run_id", "left_anti").orderBy(F.col("t").desc()).limit(1).collect()
         return pending[0].run_id if pending else None
@@ -235,12 +256,14 @@ class Warehouse:
         self._record(run_id, result, layer, table, result.seconds, None, as_of)
         return result
 
-    def load_bronze(self, source_dir: str, run_id: str | None = None, source_format: str = "csv", as_of: dt.date = DEFAULT_AS_OF, skip: dict | None = None) -> list[LoadResult]:
+    def load_bronze(self, source_dir: str, run_id: str | None = None, source_format: str = "csv", as_of: dt.date = DEFAULT_AS_OF, skip: dict | None = None,
+                    paths: dict[str, str] | None = None) -> list[LoadResult]:
         """Load the six source tables into bronze, replacing each after a successful read.
 
         ``source_format`` 'csv' reads ``<source_dir>/<table>`` as comma-separated
         files with a header (rejects counted, more than ``max_rejects`` fail the
-        table); 'parquet' reads ``<source_dir>/<table>.parquet``.
+        table); 'parquet' reads ``<source_dir>/<table>.parquet``.  ``paths`` names the
+        comma-separated file, or folder of files, of any table kept elsewhere.
         """
         run_id = run_id or uuid.uuid4().hex
         skip = skip or {}
@@ -252,8 +275,9 @@ class Warehouse:
 
             def build(table: str = table):
                 if source_format == "csv":
-                    good, counter = split_rejects(read_source(self.spark, f"{source_dir}/{table}", bronze_schema(table)), table)
-                    return good, lambda: counter.rows_rejected
+                    path = (paths or {}).get(table, f"{source_dir}/{table}")
+                    good, counter = split_rejects(read_source(self.spark, path, bronze_schema(table)), table)
+                    return good, lambda: counter.rows_rejected + count_blank_lines(self.spark, path)
                 return read_table(self.spark, source_dir, table), lambda: 0
 
             results.append(self._load(run_id, "bronze", table, build, as_of))
@@ -295,7 +319,8 @@ class Warehouse:
 
         Dimensions are written first, then the fact is built over the written
         dimensions, then the reports over the written star - all in one new
-        folder; the five tables are repointed only after every write succeeded.
+        folder.  One log record then makes that folder the published one; the
+        catalog's tables follow, and :meth:`init` completes that after a stop.
         """
         run_id = run_id or uuid.uuid4().hex
         folder = f"{self.root}/gold/{run_id}-{uuid.uuid4().hex[:8]}"
@@ -328,9 +353,9 @@ class Warehouse:
             ]
             for job in report_jobs:
                 job.result()
-        for rel in GOLD_RELATIONS:
-            self._point("gold", rel, f"{folder}/{rel}")
         self._record_step(run_id, "gold_publish", folder, as_of)
+        self._gold_folder = folder
+        self._point_gold()
         return counts
 
     # -- listings --------------------------------------------------------------

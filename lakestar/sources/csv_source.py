@@ -4,7 +4,9 @@ Files are read with their declared schema, never inferred.  Fields bind by
 position; an empty field is NULL; spaces are kept; quotes are plain text.
 A row whose field count is wrong or whose field does not fit its type is a
 reject.  Rejects are counted while the rows are written, with an
-``Observation``, so the file is parsed once at full width.
+``Observation``, so the file is parsed once at full width.  Spark's reader
+passes over blank lines, which have a wrong field count too;
+:func:`count_blank_lines` counts them.
 """
 
 from __future__ import annotations
@@ -43,6 +45,11 @@ def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     )
 
 
+def count_blank_lines(spark: SparkSession, path: str) -> int:
+    """Lines of the file(s) at ``path`` without any visible character."""
+    return spark.read.text(path).filter(~F.col("value").rlike(r"[^\x00-\x20]")).count()
+
+
 @dataclass
 class RejectCounter:
     """Counts good and rejected rows of a source scan during its write."""

@@ -1,256 +1,160 @@
 """Streaming ingestion of daily sales extract files.
 
 Extract files land as Parquet in a landing folder (one row per delivered
-file line: file_name, arrived_at, line_no, line).  Two Structured Streaming
-queries read the folder, oldest file first and a bounded number of files
-per micro-batch:
-
-* **ingest** keeps each (file_name, line_no) once with a streaming
-  ``dropDuplicates`` (the state store remembers every line taken, so a file
-  delivered again - in the same batch or months later - adds nothing), then
-  writes good lines to the ingested-sales table, bad lines with their reason
-  to the quarantine table, and late or undated good lines to a side table;
-* **totals** keeps, per order line (trimmed order number, trimmed upper-case
-  product), the latest on-time copy in keyed state.  When a copy replaces the
-  one counted so far, the query emits a delta: the old copy retracted and the
-  new one added.  Deltas are applied to a table of per-(order date, order)
-  line counts and sums, partitioned by order date, rewriting only the dates
-  a batch touched.
-
-Per-batch work therefore depends on the batch, not on the history: no
-batch scans earlier output.  Each output of batch ``n`` is written in
-overwrite mode to its own ``batch_id=n`` folder, and a date partition
-records the last batch applied to it, so re-running a batch after a failure
-gives the same tables.  Each query's checkpoint records the files and state
-of every batch, so a restart neither loses nor repeats a file.
+file line: file_name, arrived_at, line_no, line).  A Structured Streaming
+query reads the folder, oldest file first and a bounded number of files per
+micro-batch, and adds each batch's lines to three tables: good lines, bad lines
+with their reason, and good lines that are late or undated.
+
+Batch ``n`` writes only to its own ``batch_id=n`` folders, in overwrite mode,
+and nothing stored before is touched.  A batch repeated after a failure thus
+replaces its own output, and the query's checkpoint neither loses nor repeats a
+file.  No line is remembered in streaming state: readers take each
+(file_name, line_no) once and the latest copy of each order line with grouped
+aggregates, so a file may be delivered again at any time.
+
+:meth:`ExtractStream.compact` gathers the batches so far in one new folder,
+each line once, to keep the number of files and repeated lines down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from lakestar.plans.extracts import LATE_AFTER_DAYS, split_on_time
-from lakestar.sources.extracts import bad_lines, classify_lines, good_lines, resend_key
-from lakestar.sources.schemas import EXTRACT_LINES_DDL, SALES_COLUMNS
-
-_EPOCH = "1970-01-01"
-
-# The copy of an order line counted so far: its arrival order and its figures.
-COPY_STATE = "arrival STRING, file_name STRING, line_no INT, order_day INT, sales INT, quantity INT, key_ord STRING"
-
-# One change to the counted copies: sign +1 adds a copy, -1 retracts one.
-DELTA_SCHEMA = "order_day INT, key_ord STRING, sign INT, sales BIGINT, sales_known INT, quantity BIGINT, quantity_known INT"
-
-DELTA_COLUMNS = ["order_day", "key_ord", "sign", "sales", "sales_known", "quantity", "quantity_known"]
-
-ORDER_LINES_DDL = (
-    "order_date DATE, key_ord STRING, lines BIGINT, sales BIGINT, sales_known BIGINT, quantity BIGINT, "
-    "quantity_known BIGINT, applied_batch BIGINT"
-)
-
 
-def _value(x):
-    return None if pd.isna(x) else int(x)
+from lakestar.plans import extracts
+from lakestar.sources.extracts import classify_lines, good_lines, latest_per_line
+from lakestar.sources.schemas import BRONZE_DDL, EXTRACT_LINES_DDL, SALES_COLUMNS
 
-
-def _delta(copy, sign: int) -> tuple:
-    _, _, _, order_day, sales, quantity, key_ord = copy
-    return (
-        order_day,
-        key_ord,
-        sign,
-        sign * (sales or 0),
-        sign * int(sales is not None),
-        sign * (quantity or 0),
-        sign * int(quantity is not None),
-    )
-
-
-def copy_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order line: keep the latest copy in state and emit deltas when it changes.
-
-    Copies are ordered by (arrival, file_name, line_no); a copy equal to the
-    counted one changes nothing, so repeated deliveries emit no delta.
-    """
-    counted = tuple(state.get) if state.exists else None
-    best = counted
-    for pdf in batches:
-        for arrival, file_name, line_no, order_day, sales, quantity, key_ord in zip(
-            pdf["arrival"], pdf["file_name"], pdf["line_no"], pdf["order_day"], pdf["sales"], pdf["quantity"], pdf["key_ord"]
-        ):
-            if best is None or (arrival, file_name, int(line_no)) > best[:3]:
-                best = (arrival, file_name, int(line_no), int(order_day), _value(sales), _value(quantity), key_ord)
-    if best is None or best == counted:
-        return
-    rows = [_delta(counted, -1)] if counted is not None else []
-    rows.append(_delta(best, 1))
-    state.update(best)
-    yield pd.DataFrame.from_records(rows, columns=DELTA_COLUMNS)
+LINE_DDL = "file_name STRING, line_no INT, arrived_at TIMESTAMP_NTZ"
+TABLES = {
+    "ingested": f"{BRONZE_DDL['crm_sales_details']}, {LINE_DDL}",
+    "quarantine": f"{LINE_DDL}, line STRING, reason STRING",
+    "set_aside": f"{BRONZE_DDL['crm_sales_details']}, {LINE_DDL}, order_date DATE",
+}
+COMPACTION_DDL = "last_batch BIGINT, location STRING"
 
 
 @dataclass
 class ExtractStream:
     """Incremental ingestion of the extract files landing in ``landing_dir``.
 
-    All tables and the streaming checkpoints live under ``state_root``.
+    All tables and the streaming checkpoint live under ``state_root``.
     """
 
     spark: SparkSession
     landing_dir: str
     state_root: str
     files_per_batch: int = 8
-    late_after_days: int = LATE_AFTER_DAYS
+    late_after_days: int = extracts.LATE_AFTER_DAYS
 
     def path(self, table: str) -> str:
         return f"{self.state_root.rstrip('/')}/{table}"
 
     # -- stored tables -----------------------------------------------------
 
-    def _read(self, table: str, ddl: str) -> DataFrame:
+    def _read(self, path: str, ddl: str) -> DataFrame:
+        """The table at ``path``, empty while nothing has been written there."""
         try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+            return self.spark.read.schema(ddl).parquet(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], ddl)
 
+    def _compacted(self) -> tuple[int, str | None]:
+        """The last batch that a compaction holds, and its folder."""
+        log = self._read(self.path("compactions"), COMPACTION_DDL)
+        latest = log.agg(F.max(F.struct("last_batch", "location")).alias("c")).first().c
+        return (latest.last_batch, latest.location) if latest else (-1, None)
+
+    def _batches(self, table: str) -> DataFrame:
+        return self._read(self.path(table), f"{TABLES[table]}, batch_id BIGINT")
+
+    def _lines(self, table: str) -> DataFrame:
+        """Stored lines of a table, each (file_name, line_no) once."""
+        last_batch, location = self._compacted()
+        stored = self._batches(table).filter(F.col("batch_id") > last_batch).drop("batch_id")
+        if location:
+            stored = stored.unionByName(self._read(f"{location}/{table}", TABLES[table]))
+        rest = [c for c in stored.columns if c not in ("file_name", "line_no")]
+        once = stored.groupBy("file_name", "line_no").agg(F.min(F.struct("arrived_at", *[c for c in rest if c != "arrived_at"])).alias("_line"))
+        return once.select("file_name", "line_no", *[F.col(f"_line.{c}").alias(c) for c in rest])
+
     def ingested(self) -> DataFrame:
         """Good lines ingested so far, typed, with file_name, line_no and arrived_at."""
-        ddl = (
-            "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt INT, sls_ship_dt INT, "
-            "sls_due_dt INT, sls_sales INT, sls_quantity INT, sls_price INT, file_name STRING, line_no INT, "
-            "arrived_at TIMESTAMP_NTZ"
-        )
-        return self._read("ingested", ddl).select(*SALES_COLUMNS, "file_name", "line_no", "arrived_at")
+        return self._lines("ingested").select(*SALES_COLUMNS, "file_name", "line_no", "arrived_at")
 
     def quarantine(self) -> DataFrame:
-        ddl = "file_name STRING, line_no INT, line STRING, reason STRING"
-        return self._read("quarantine", ddl).select("file_name", "line_no", "line", "reason")
+        """Bad lines with the first rule that each failed."""
+        return self._lines("quarantine").select("file_name", "line_no", "line", "reason")
 
     def set_aside(self) -> DataFrame:
         """Good lines that were late or undated, kept out of the daily totals."""
-        ddl = (
-            "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt INT, sls_ship_dt INT, "
-            "sls_due_dt INT, sls_sales INT, sls_quantity INT, sls_price INT, file_name STRING, line_no INT, "
-            "arrived_at TIMESTAMP_NTZ, order_date DATE"
-        )
-        return self._read("set_aside", ddl).drop("batch_id")
-
-    def order_lines(self) -> DataFrame:
-        """Counted copies summed per (order date, order); an order whose lines all moved keeps a zero row."""
-        return self._read("order_lines", ORDER_LINES_DDL).select(
-            "order_date", "key_ord", "lines", "sales", "sales_known", "quantity", "quantity_known", "applied_batch"
-        )
+        return self._lines("set_aside").select(*SALES_COLUMNS, "file_name", "line_no", "arrived_at", "order_date")
 
     def daily_totals(self) -> DataFrame:
         """Sales, units, lines and distinct orders per order date of the latest on-time copies."""
-        live = self.order_lines().filter(F.col("lines") > 0)
-        return live.groupBy("order_date").agg(
-            F.when(F.sum("sales_known") > 0, F.sum("sales")).alias("total_sales"),
-            F.when(F.sum("quantity_known") > 0, F.sum("quantity")).alias("total_quantity"),
-            F.sum("lines").alias("order_lines"),
-            F.count(F.lit(1)).alias("orders"),
-        )
-
-    # -- ingest query --------------------------------------------------------
-
-    def _write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
-
-    def ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of first-seen lines to the ingested, quarantine and side tables."""
+        used, _ = extracts.split_on_time(self.ingested(), self.late_after_days)
+        return extracts.daily_totals(latest_per_line(used))
+
+    def lines_by_day(self) -> DataFrame:
+        """Lines and sales of every output per day: order date for the totals, else the day of arrival."""
+        sales = F.coalesce(F.col("total_sales"), F.lit(0)).cast("bigint").alias("sales")
+        out = self.daily_totals().select(F.lit("daily_totals").alias("output"), F.col("order_date").alias("day"), F.col("order_lines").alias("lines"), sales)
+        for table in TABLES:
+            amount = F.lit(0) if table == "quarantine" else F.coalesce(F.sum("sls_sales"), F.lit(0))
+            days = self._lines(table).groupBy(F.col("arrived_at").cast("date").alias("day"))
+            counted = days.agg(F.count("*").alias("lines"), amount.cast("bigint").alias("sales"))
+            out = out.unionByName(counted.select(F.lit(table).alias("output"), "day", "lines", "sales"))
+        return out
+
+    # -- writing -------------------------------------------------------------
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch to its own folders of the three tables."""
         classified = classify_lines(batch).persist()
         try:
-            self._write_batch(good_lines(classified), "ingested", batch_id)
-            self._write_batch(bad_lines(classified), "quarantine", batch_id)
-            _, aside = split_on_time(good_lines(classified), self.late_after_days)
-            self._write_batch(aside, "set_aside", batch_id)
+            good = good_lines(classified)
+            _, aside = extracts.split_on_time(good, self.late_after_days)
+            bad = classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "arrived_at", "line", "reason")
+            for table, rows in {"ingested": good, "quarantine": bad, "set_aside": aside}.items():
+                rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
         finally:
             classified.unpersist()
 
-    # -- totals query --------------------------------------------------------
+    def compact(self) -> None:
+        """Gather all batches but the last, which a restart may write again, in one new folder.
 
-    def on_time_copies(self, lines: DataFrame) -> DataFrame:
-        """On-time good lines keyed by order line, in the shape the keyed state expects."""
-        used, _ = split_on_time(good_lines(classify_lines(lines)), self.late_after_days)
-        return used.select(
-            *resend_key(F.col("sls_ord_num"), F.col("sls_prd_key")),
-            F.date_format("arrived_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("arrival"),
-            "file_name",
-            "line_no",
-            F.date_diff("order_date", F.lit(_EPOCH).cast("date")).alias("order_day"),
-            F.col("sls_sales").alias("sales"),
-            F.col("sls_quantity").alias("quantity"),
-        )
-
-    def apply_deltas(self, deltas: DataFrame, batch_id: int) -> None:
-        """Apply one batch of copy changes to the per-(date, order) table, touched dates only."""
-        changes = deltas.select(
-            F.date_add(F.lit(_EPOCH).cast("date"), F.col("order_day")).alias("order_date"),
-            "key_ord",
-            F.col("sign").cast("bigint").alias("lines"),
-            "sales",
-            F.col("sales_known").cast("bigint").alias("sales_known"),
-            "quantity",
-            F.col("quantity_known").cast("bigint").alias("quantity_known"),
-        ).checkpoint(eager=True)
-        # One date per calendar day the batch touched.
-        dates = [r.order_date for r in changes.select("order_date").distinct().collect()]
-        if not dates:
+        Readers switch to it with the record written at the end.  Call it while no stream runs.
+        """
+        newest = self._batches("ingested").agg(F.max("batch_id")).first()[0]
+        last_batch, location = self._compacted()
+        if newest is None or newest - 1 <= last_batch:
             return
-        stored = self.order_lines().filter(F.col("order_date").isin(dates))
-        done = {r.order_date for r in stored.filter(F.col("applied_batch") >= batch_id).select("order_date").distinct().collect()}
-        todo = [d for d in dates if d not in done]
-        if not todo:
-            return
-        previous = stored.filter(F.col("order_date").isin(todo)).drop("applied_batch")
-        merged = (
-            previous.unionByName(changes.filter(F.col("order_date").isin(todo)))
-            .groupBy("order_date", "key_ord")
-            .agg(*[F.sum(c).alias(c) for c in ("lines", "sales", "sales_known", "quantity", "quantity_known")])
-            .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-            .checkpoint(eager=True)
-        )
-        (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_date").parquet(self.path("order_lines"))
-        )
-
-    # -- running -----------------------------------------------------------
+        folder = self.path(f"compacted/{uuid.uuid4().hex}")
+        for table, ddl in TABLES.items():
+            stored = self._batches(table).filter(F.col("batch_id").between(last_batch + 1, newest - 1)).drop("batch_id")
+            if location:
+                stored = stored.unionByName(self._read(f"{location}/{table}", ddl))
+            stored.dropDuplicates(["file_name", "line_no"]).write.parquet(f"{folder}/{table}")
+        self.spark.createDataFrame([(newest - 1, folder)], COMPACTION_DDL).write.mode("append").parquet(self.path("compactions"))
 
-    def _source(self) -> DataFrame:
-        return (
+    def run_available(self) -> None:
+        """Process every file in the landing folder, then stop (restartable)."""
+        source = (
             self.spark.readStream.schema(EXTRACT_LINES_DDL)
             .option("maxFilesPerTrigger", self.files_per_batch)
             .parquet(self.landing_dir)
         )
-
-    def run_available(self) -> None:
-        """Process every file in the landing folder with both queries, then stop (restartable)."""
-        ingest = (
-            self._source()
-            .dropDuplicates(["file_name", "line_no"])
-            .writeStream.foreachBatch(self.ingest_batch)
-            .option("checkpointLocation", self.path("_checkpoint_ingest"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        deltas = self.on_time_copies(self._source()).groupBy("key_ord", "key_prd").applyInPandasWithState(
-            copy_changes, DELTA_SCHEMA, COPY_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        totals = (
-            deltas.writeStream.foreachBatch(self.apply_deltas)
-            .outputMode("append")
-            .option("checkpointLocation", self.path("_checkpoint_totals"))
+        query = (
+            source.writeStream.foreachBatch(self.write_batch)
+            .option("checkpointLocation", self.path("_checkpoint"))
             .trigger(availableNow=True)
             .start()
         )
-        for query in (ingest, totals):
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise query.exception()
+        query.awaitTermination()

@@ -131,6 +131,8 @@ def test_reset_unregisters_tables_but_keeps_their_files(spark):
     location = wh.audit_log().filter(F.col("table_name") == "erp_px_cat_g1v2").first().location
     wh.init(reset=True)
     assert wh.list_tables().count() == 0
+    Warehouse(spark, wh.root, name=wh.name).init()
+    assert wh.list_tables().count() == 0
     assert spark.read.parquet(location).count() == read_table(spark, data_dir("sf0.001"), "erp_px_cat_g1v2").count()
 
 
@@ -167,3 +169,58 @@ def test_defined_tables_are_typed_and_empty(spark):
     silver_sales = wh.table("silver", "crm_sales_details")
     assert silver_sales.count() == 0
     assert dict(silver_sales.dtypes)["sls_order_dt"] == "date" and dict(silver_sales.dtypes)["dwh_create_date"] == "timestamp_ntz"
+
+
+def test_source_file_named_by_path_with_dates_alone_and_blank_lines(spark):
+    sources = _stage_sources(spark, leave_out=("crm_prd_info",))
+    path = os.path.join(_folder(), "products of the day.csv")
+    # Made-up product rows: dates without a time, and two lines that hold nothing.
+    with open(path, "w", newline="") as fh:
+        fh.write("prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt\r\n")
+        fh.write("1,AB-CD-P1,Pack,5,R ,2020-01-01,2020-12-31\r\n\r\n")
+        fh.write("2,AB-CD-P1,Pack,6,R ,2021-01-01,\r\n  \r\n")
+    wh = _warehouse(spark)
+    wh.init()
+    results = {r.table_name: r for r in wh.load_bronze(sources, paths={"crm_prd_info": path})}
+    assert (results["crm_prd_info"].rows_written, results["crm_prd_info"].rows_rejected) == (2, 2)
+    assert [str(r.prd_start_dt) for r in wh.table("bronze", "crm_prd_info").orderBy("prd_id").collect()] == ["2020-01-01 00:00:00", "2021-01-01 00:00:00"]
+
+
+def test_gold_switches_with_one_record(spark, monkeypatch):
+    sources = _stage_sources(spark)
+    wh = _warehouse(spark)
+    refresh(wh, sources)
+    point = Warehouse._point
+
+    def stops_half_way(self, layer, table, location):
+        if layer == "gold" and table == "fact_sales":
+            raise RuntimeError("stopped for the test")
+        point(self, layer, table, location)
+
+    monkeypatch.setattr(Warehouse, "_point", stops_half_way)
+    with pytest.raises(RuntimeError):
+        wh.publish_gold("stopped")
+    monkeypatch.undo()
+    reader = Warehouse(spark, wh.root, name=wh.name)
+    reader.init()
+    for rel in ("dim_customers", "dim_products", "fact_sales", "report_customers", "report_products"):
+        assert all("/stopped-" in f for f in reader.table("gold", rel).inputFiles())
+        assert all("/stopped-" in f for f in spark.table(reader.qualified("gold", rel)).inputFiles())
+
+
+def test_resumed_run_stores_its_quality_summary_once(spark, monkeypatch):
+    sources = _stage_sources(spark)
+    wh = _warehouse(spark)
+    record = Warehouse._record_step
+
+    def stops_before_summary_step(self, run_id, step, location, as_of):
+        if step == "quality_summary":
+            raise RuntimeError("stopped for the test")
+        record(self, run_id, step, location, as_of)
+
+    monkeypatch.setattr(Warehouse, "_record_step", stops_before_summary_step)
+    with pytest.raises(RuntimeError):
+        refresh(wh, sources)
+    monkeypatch.undo()
+    refresh(wh, sources, resume=True)
+    assert spark.read.parquet(f"{wh.ops_root}/quality_summary").count() == 13
