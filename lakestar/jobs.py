@@ -14,33 +14,39 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.config import DEFAULT_AS_OF
-from lakestar.functions.semantics import match_key
-from lakestar.operators.temporal import attach_valid_version
-from lakestar.plans import clusters, estimates, explore, extracts, quality, reports, silver, trends
+from lakestar.plans import baskets, clusters, estimates, explore, extracts, history, quality, reconciliation, reports, silver, trends
 from lakestar.plans.gold import Star
 from lakestar.plans.refresh import write_quality_summary
 from lakestar.plans.warehouse import Warehouse
 from lakestar.session import new_run_folder
-from lakestar.sources.tables import read_extract_lines, read_sources, read_table
+from lakestar.sources.schemas import SOURCE_TABLES
+from lakestar.sources.tables import read_extract_lines, read_sources, read_table, table_path
 
 AS_OF = DEFAULT_AS_OF
 
-_published: dict[tuple[str, str, dt.date], Warehouse] = {}
+_published: dict[tuple, Warehouse] = {}
 _lock = threading.Lock()
 
 
+def _source_version(spark: SparkSession, source_dir: str) -> Decimal:
+    """A number that changes with the name, size or time of any source file; no file is opened."""
+    files = spark.read.format("binaryFile").load([table_path(source_dir, t) for t in SOURCE_TABLES])
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+
+
 def published_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
     """The warehouse published from ``source_dir``: silver tables and gold star.
 
-    Built on first use in a session and reused afterwards, so the surrogate
-    keys of every job agree.
+    Built on first use in a session and reused until a source file changes, so
+    the surrogate keys of every job agree.
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of, _source_version(spark, source_dir))
     with _lock:
         wh = _published.get(key)
         if wh is None:
@@ -334,18 +340,30 @@ def fact_sales_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver order lines with the product version valid on their order date."""
     sales = _silver(spark, source_dir)["crm_sales_details"]
     versions = silver.product_version_history(read_table(spark, source_dir, "crm_prd_info"), AS_OF)
-    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales")
-    return attach_valid_version(
-        lines,
-        versions,
-        line_key=match_key("sls_prd_key"),
-        line_date=F.col("sls_order_dt"),
-        version_key=match_key("prd_key"),
-        start="prd_start_dt",
-        end="prd_end_dt",
-        tiebreak="prd_id",
-        payload=["prd_id", "prd_cost"],
-    )
+    return history.with_valid_version(sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales"), versions, "sls_prd_key")
+
+
+def product_version_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product version against what the current product is credited with."""
+    tables, versions = _silver(spark, source_dir), product_version_history(spark, source_dir)
+    return history.product_version_revenue(tables["crm_sales_details"], versions, tables["crm_prd_info"])
+
+
+def product_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, cost and margin per product and order year."""
+    return history.product_profitability(_silver(spark, source_dir)["crm_sales_details"], product_version_history(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, for cross-selling."""
+    return baskets.products_bought_together(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every difference in revenue between raw lines, silver, the fact and the customer report."""
+    wh = published_warehouse(spark, source_dir)
+    raw = read_table(spark, source_dir, "crm_sales_details")
+    return reconciliation.revenue_reconciliation(raw, wh.silver()["crm_sales_details"], wh.star(), wh.table("gold", "report_customers"))
 
 
 def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,6 +381,11 @@ def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- extract files ------------------------------------------------------------
 
 
+def check_extract_resends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resent order lines that changed more than quantity and sales."""
+    return extracts.changed_resends(read_extract_lines(spark, source_dir))
+
+
 def extract_set_aside_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Good extract lines kept out of the daily totals, with why."""
     return extracts.set_aside_lines(read_extract_lines(spark, source_dir))

@@ -103,6 +103,36 @@ def merge_extract_sales(target: DataFrame, rows: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*SALES_COLUMNS))
 
 
+# Figures that a resent order line is not expected to change.
+FIXED_FIGURES = ("sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_price")
+
+
+def changed_resends(lines: DataFrame) -> DataFrame:
+    """Figures other than quantity and sales that differ between copies of an order line.
+
+    The merge keeps the latest copy, so these changes would pass unseen.
+    """
+    copy = F.struct("arrived_at", "file_name", "line_no", *FIXED_FIGURES)
+    differs = []
+    for c in FIXED_FIGURES:
+        differs += [((F.min(c) < F.max(c)) | F.count(c).between(1, F.count("*") - 1)).alias(f"{c}_differs")]
+    keyed = ingested_rows(lines).withColumn("copy", copy).groupBy(*resend_key(F.col("sls_ord_num"), F.col("sls_prd_key")))
+    found = keyed.agg(F.count("*").alias("copies"), F.min("copy").alias("earliest"), F.max("copy").alias("latest"), *differs)
+    figures = [
+        F.struct(
+            F.lit(c).alias("figure"),
+            F.col(f"earliest.{c}").cast("bigint").alias("first_value"),
+            F.col(f"latest.{c}").cast("bigint").alias("kept_value"),
+            F.col(f"{c}_differs").alias("differs"),
+        )
+        for c in FIXED_FIGURES
+    ]
+    rows = found.filter("copies > 1").select("key_ord", "key_prd", "copies", F.explode(F.array(*figures)).alias("f")).filter("f.differs")
+    return rows.select(
+        F.col("key_ord").alias("order_number"), F.col("key_prd").alias("product_number"), "f.figure", "copies", "f.first_value", "f.kept_value"
+    )
+
+
 # Reference SQL (DuckDB dialect) over the table of raw extract lines
 # ``sales_extract_lines`` and, for the merge, ``crm_sales_details``.
 

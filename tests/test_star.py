@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from lakestar import jobs
 from lakestar.plans import explore
 from lakestar.plans.gold import build_star
 from lakestar.plans.silver import build_silver
-from lakestar.sources.tables import read_sources
+from lakestar.sources.schemas import SOURCE_TABLES
+from lakestar.sources.tables import read_sources, read_table, table_path
 from tests.conftest import data_dir
 
 
@@ -42,3 +45,13 @@ def test_star_keeps_every_sales_line_once_per_match(spark):
     assert star.fact_sales.count() >= sales.count()
     unique_products = star.dim_products.groupBy("product_number").count().filter("count = 1").count()
     assert unique_products > 0
+
+
+def test_changed_source_file_gives_new_answers(spark):
+    folder = tempfile.mkdtemp(prefix="lakestar-sources-")
+    for table in SOURCE_TABLES:
+        read_table(spark, data_dir("sf0.001"), table).write.parquet(table_path(folder, table))
+    before = jobs.published_warehouse(spark, folder)
+    assert jobs.published_warehouse(spark, folder) is before
+    read_table(spark, data_dir("sf0.001"), "crm_sales_details").limit(7).write.mode("overwrite").parquet(table_path(folder, "crm_sales_details"))
+    assert jobs.fact_sales(spark, folder).select("order_number").distinct().count() <= 7
