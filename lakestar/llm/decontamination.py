@@ -7,9 +7,10 @@ fingerprints of an item's first and last window are cut into ``RADIUS + 1``
 blocks.  A document fingerprint within ``RADIUS`` bits of one of them must be
 equal in at least one block, so looking up the blocks finds all of those.
 
-Each hit is then verified: the region of the document that lines up with the
-whole item must reach a weighted five-word shingle similarity of 0.8, where a
-shingle weighs as often as it occurs.
+Each hit is then verified: some region of the document around it must reach a
+weighted five-word shingle similarity of 0.8 with the whole item, where a shingle
+weighs as often as it occurs.  All regions long enough and short enough for that
+are considered, so words added to a copy or left out do not hide it.
 
 Case and ASCII punctuation are ignored.  Items of fewer than five words have no
 shingle and match nothing.  The benchmark is the stated query set: it is shipped
@@ -80,12 +81,43 @@ def _blocks() -> list[tuple[np.uint64, np.uint64]]:
     return [(np.uint64(lo), np.uint64((1 << int(hi - lo)) - 1)) for lo, hi in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def weighted_similarity(x: np.ndarray, y: np.ndarray) -> float:
-    """Shared over all shingles of two texts, each counted as often as it occurs."""
-    values, at = np.unique(np.concatenate([x, y]), return_inverse=True)
-    a = np.bincount(at[: len(x)], minlength=len(values))
-    b = np.bincount(at[len(x) :], minlength=len(values))
-    return float(np.minimum(a, b).sum() / max(np.maximum(a, b).sum(), 1))
+class Item:
+    """The shingles of a benchmark item, each with how often it occurs."""
+
+    def __init__(self, shingles: np.ndarray):
+        self.size = len(shingles)
+        self.values, self.counts = np.unique(shingles, return_counts=True)
+        #: Shingles of the longest region that can be similar enough.
+        self.longest = int(self.size / SIMILARITY + 1e-9)
+
+    def best_region(self, shingles: np.ndarray) -> tuple[float, int, int]:
+        """Similarity, first shingle and number of shingles of the most similar region; zeros if none is similar enough.
+
+        The best region begins and ends with a shingle of the item.
+        """
+        value = np.minimum(np.searchsorted(self.values, shingles), len(self.values) - 1)
+        at = np.flatnonzero(self.values[value] == shingles)
+        value = value[at]
+        # A shingle adds nothing to a region that already holds it as often as the
+        # item does, which is so when the region begins at or before ``full``.
+        order = np.argsort(value, kind="stable")
+        earlier = np.arange(len(at)) - self.counts[value[order]]
+        known = earlier >= np.searchsorted(value[order], value[order])
+        full = np.full(len(at), -1)
+        full[order[known]] = at[order[earlier[known]]]
+        ends = np.searchsorted(at, at + self.longest)
+        reach = np.minimum(ends - np.arange(len(at)), self.size) / max(self.size, 1)
+        best = (0.0, 0, 0)
+        for i in np.flatnonzero(reach >= SIMILARITY):
+            if reach[i] <= best[0]:
+                continue
+            shared = np.cumsum(full[i : ends[i]] < at[i])
+            sizes = at[i : ends[i]] - at[i] + 1
+            similarity = shared / (sizes + self.size - shared)
+            k = int(np.argmax(similarity))
+            if similarity[k] >= SIMILARITY and similarity[k] > best[0]:
+                best = (float(similarity[k]), int(at[i]), int(sizes[k]))
+        return best
 
 
 class BenchmarkIndex:
@@ -93,15 +125,13 @@ class BenchmarkIndex:
 
     def __init__(self, item_ids: list[int], texts: list[str | None]):
         self.item_ids = item_ids
-        self.lengths: list[int] = []
-        self.shingles: list[np.ndarray] = []
+        self.items: list[Item] = []
         by_size: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for words in folded(pa.array(texts, pa.string())):
             hashes = words.hashes()
             for lo, hi in zip(words.first[:-1], words.first[1:], strict=True):
-                item, length = len(self.lengths), int(hi - lo)
-                self.lengths.append(length)
-                self.shingles.append(_shingles(hashes[lo:hi]))
+                item, length = len(self.items), int(hi - lo)
+                self.items.append(Item(_shingles(hashes[lo:hi])))
                 if length >= SHINGLE:
                     size = max(w for w in WINDOWS if w <= length)
                     prints = fingerprints(lane_sums(hashes[lo:hi]), size)
@@ -139,23 +169,22 @@ class BenchmarkIndex:
         """For each text with matches, the best match of every item found in it."""
         hashes = words.hashes()
         sums, text = lane_sums(hashes), owners(words.first)
-        regions = set()
+        spans: dict[tuple[int, int], tuple[int, int]] = {}
         for size in self.windows:
             window, entry = self.candidates(sums, size)
             inside = text[window] == text[window + size - 1]
-            _, items, offsets, _ = self.windows[size]
-            begins = window[inside] - offsets[entry[inside]]
-            regions |= set(zip(text[window[inside]].tolist(), items[entry[inside]].tolist(), begins.tolist(), strict=True))
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for doc, item, begin in sorted(regions):
-            lo = max(begin, int(words.first[doc]))
-            hi = min(begin + self.lengths[item], int(words.first[doc + 1]))
-            similarity = weighted_similarity(_shingles(hashes[lo:hi]), self.shingles[item])
-            if similarity >= SIMILARITY and similarity > best.get((doc, item), (0.0,))[0]:
-                best[doc, item] = (similarity, lo - int(words.first[doc]), hi - lo)
+            _, items, _, _ = self.windows[size]
+            for at, doc, item in zip(window[inside].tolist(), text[window[inside]].tolist(), items[entry[inside]].tolist(), strict=True):
+                first, last = spans.get((doc, item), (at, at))
+                spans[doc, item] = min(first, at), max(last, at + size)
         out = defaultdict(list)
-        for (doc, item), (similarity, first, n) in sorted(best.items()):
-            out[doc].append({"item_id": self.item_ids[item], "similarity": similarity, "first_word": first, "n_words": n})
+        for (doc, item), (first, last) in sorted(spans.items()):
+            longest = self.items[item].longest + SHINGLE
+            lo, hi = max(first - longest, int(words.first[doc])), min(last + longest, int(words.first[doc + 1]))
+            similarity, begin, size = self.items[item].best_region(_shingles(hashes[lo:hi]))
+            if similarity:
+                place = {"first_word": lo + begin - int(words.first[doc]), "n_words": size + SHINGLE - 1}
+                out[doc].append({"item_id": self.item_ids[item], "similarity": similarity, **place})
         return out
 
 

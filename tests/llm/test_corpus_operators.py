@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,26 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def _found(items, texts):
+    index = decontamination.BenchmarkIndex(list(range(len(items))), [" ".join(i) for i in items])
+    matches = []
+    for words in decontamination.folded(pa.array([" ".join(t) for t in texts])):
+        found = index.search(words)
+        matches += [found.get(i, []) for i in range(len(words))]
+    return matches
+
+
+def test_copies_with_a_word_more_or_less_are_found():
+    rng = random.Random(8)
+    items, around = [_words(rng, 45 + i) for i in range(30)], _words(rng, 50)
+    longer = [around + i[:12] + ["added"] + i[12:] + around for i in items]
+    shorter = [around + i[:12] + i[13:] + around for i in items]
+    for i, (more, less) in enumerate(zip(_found(items, longer), _found(items, shorter), strict=True)):
+        n = len(items[i]) - 4
+        assert more == [{"item_id": i, "similarity": pytest.approx((n - 4) / (n + 5)), "first_word": 50, "n_words": n + 5}]
+        assert less == [{"item_id": i, "similarity": pytest.approx((n - 5) / (n + 4)), "first_word": 50, "n_words": n + 3}]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(7)
