@@ -1,16 +1,15 @@
 """Finding benchmark passages inside documents.
 
-For every benchmark item each document is searched with windows of nearly the
-item's size.  A window's SimHash fingerprint has 64 bits, each set when more
-than half of the window's words set it; windows start at every word.  The
-fingerprints of an item's first and last window are cut into ``RADIUS + 1``
-blocks.  A document fingerprint within ``RADIUS`` bits of one of them must be
-equal in at least one block, so looking up the blocks finds all of those.
-
-Each hit is then verified: some region of the document around it must reach a
-weighted five-word shingle similarity of 0.8 with the whole item, where a shingle
-weighs as often as it occurs.  All regions long enough and short enough for that
-are considered, so words added to a copy or left out do not hide it.
+Texts are compared by their runs of five words (shingles).  A passage counts as a
+copy of a benchmark item when its weighted shingle similarity with the whole item is
+at least 0.8, where a shingle weighs as often as it occurs.
+
+Such a copy lacks at most a fifth of the item's shingles.  So of any choice of more
+than a fifth of them it holds at least one.  The rarest ones are chosen and looked up
+in the documents, which finds every copy and few other places.
+
+Around each hit, all regions long enough and short enough to be that similar are
+considered, and the best one is reported.
 
 Case and ASCII punctuation are ignored.  Items of fewer than five words have no
 shingle and match nothing.  The benchmark is the stated query set: it is shipped
@@ -34,10 +33,6 @@ from lakestar.llm.text_arrays import SPACE, Words, chunks, owners
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 5
-
-#: Window sizes in words.  An item uses the largest that fits into it.
-WINDOWS = (5, 8, 12, 16, 24, 32, 48, 64, 96)
 
 #: Characters of benchmark text shipped to the tasks at once.
 BLOCK_CHARS = 20_000_000
@@ -45,42 +40,12 @@ BLOCK_CHARS = 20_000_000
 _SEPARATORS = SPACE.copy()
 _SEPARATORS[[c for c in range(128) if not chr(c).isalnum()]] = True
 
-# For each byte, its eight bits in eight lanes of a 64-bit number: lane sums of
-# up to 127 words then add up side by side without running into each other.
-_LANES = np.array([sum(1 << 8 * bit for bit in range(8) if byte >> bit & 1) for byte in range(256)], np.uint64)
-_ONES = np.uint64(0x0101010101010101)
-_GATHER = np.uint64(0x0102040810204080)
-
 
 def folded(texts: pa.Array) -> Iterator[Words]:
     """Words without case and ASCII punctuation."""
     return chunks(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), _SEPARATORS)
 
 
-def lane_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running sums of the words' bits, one row for each byte of a fingerprint."""
-    sums = np.zeros((8, len(hashes) + 1), np.uint64)
-    for i in range(8):
-        np.cumsum(_LANES[(hashes >> np.uint64(8 * i)) & np.uint64(255)], out=sums[i, 1:])
-    return sums
-
-
-def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of each run of ``size`` words, from the ``lane_sums`` of all words."""
-    majority = _ONES * np.uint64(127 - size // 2)
-    out = np.zeros(max(sums.shape[1] - size, 0), np.uint64)
-    for i in range(8):
-        high = ((sums[i, size:] - sums[i, :-size] + majority) >> np.uint64(7)) & _ONES
-        out |= ((high * _GATHER) >> np.uint64(56)) << np.uint64(8 * i)
-    return out
-
-
-def _blocks() -> list[tuple[np.uint64, np.uint64]]:
-    """Shift and mask of the parts a fingerprint is cut into."""
-    edges = np.linspace(0, 64, RADIUS + 2).astype(int)
-    return [(np.uint64(lo), np.uint64((1 << int(hi - lo)) - 1)) for lo, hi in zip(edges[:-1], edges[1:], strict=True)]
-
-
 class Item:
     """The shingles of a benchmark item, each with how often it occurs."""
 
@@ -90,6 +55,12 @@ class Item:
         #: Shingles of the longest region that can be similar enough.
         self.longest = int(self.size / SIMILARITY + 1e-9)
 
+    def telling(self, spread: np.ndarray) -> np.ndarray:
+        """The shingles with the least ``spread``, so many that each similar region holds one."""
+        order = np.argsort(spread, kind="stable")
+        lacking = int((1 - SIMILARITY) * self.size + 1e-9)
+        return self.values[order[: np.searchsorted(np.cumsum(self.counts[order]), lacking, "right") + 1]]
+
     def best_region(self, shingles: np.ndarray) -> tuple[float, int, int]:
         """Similarity, first shingle and number of shingles of the most similar region; zeros if none is similar enough.
 
@@ -121,62 +92,38 @@ class Item:
 
 
 class BenchmarkIndex:
-    """Shingles of some benchmark items and their fingerprints by window size."""
+    """Some benchmark items and the shingles by which copies of them are found."""
 
     def __init__(self, item_ids: list[int], texts: list[str | None]):
         self.item_ids = item_ids
         self.items: list[Item] = []
-        by_size: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for words in folded(pa.array(texts, pa.string())):
             hashes = words.hashes()
-            for lo, hi in zip(words.first[:-1], words.first[1:], strict=True):
-                item, length = len(self.items), int(hi - lo)
-                self.items.append(Item(_shingles(hashes[lo:hi])))
-                if length >= SHINGLE:
-                    size = max(w for w in WINDOWS if w <= length)
-                    prints = fingerprints(lane_sums(hashes[lo:hi]), size)
-                    for offset in {*range(0, length - size + 1, size), length - size}:
-                        by_size[size].append((int(prints[offset]), item, offset))
-        self.windows = {}
-        for size, rows in sorted(by_size.items()):
-            prints = np.array([r[0] for r in rows], np.uint64)
-            lookups = []
-            for shift, mask in _blocks():
-                parts = ((prints >> shift) & mask).astype(np.int64)
-                order = np.argsort(parts, kind="stable")
-                lookups.append((order, np.searchsorted(parts[order], np.arange(int(mask) + 2))))
-            self.windows[size] = (prints, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), lookups)
-
-    def candidates(self, sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and the indexed fingerprints within ``RADIUS`` bits of them."""
-        prints, _, _, lookups = self.windows[size]
-        seen = fingerprints(sums, size)
-        found = []
-        for (shift, mask), (order, edges) in zip(_blocks(), lookups, strict=True):
-            parts = ((seen >> shift) & mask).astype(np.int64)
-            counts = np.diff(edges)[parts]
-            at = np.flatnonzero(counts)
-            sizes = counts[at]
-            window = np.repeat(at, sizes)
-            step = np.arange(len(window)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            entry = order[np.repeat(edges[parts[at]], sizes) + step]
-            near = np.bitwise_count(seen[window] ^ prints[entry]) <= RADIUS
-            found.append(np.stack([window[near], entry[near]]))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pairs[0], pairs[1]
+            self.items += [Item(_shingles(hashes[lo:hi])) for lo, hi in zip(words.first[:-1], words.first[1:], strict=True)]
+        values, spread = np.unique(np.concatenate([i.values for i in self.items]), return_counts=True)
+        chosen = [i.telling(spread[np.searchsorted(values, i.values)]) for i in self.items]
+        found = np.concatenate(chosen)
+        order = np.argsort(found, kind="stable")
+        self.found, self.owner = found[order], np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])[order]
+
+    def hits(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of looked-up shingles and the items they tell of."""
+        left = np.searchsorted(self.found, shingles)
+        at = np.flatnonzero(self.found[np.minimum(left, len(self.found) - 1)] == shingles) if len(self.found) else left[:0]
+        left = left[at]
+        sizes = np.searchsorted(self.found, shingles[at], "right") - left
+        step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return np.repeat(at, sizes), self.owner[np.repeat(left, sizes) + step]
 
     def search(self, words: Words) -> dict[int, list[dict]]:
         """For each text with matches, the best match of every item found in it."""
-        hashes = words.hashes()
-        sums, text = lane_sums(hashes), owners(words.first)
+        hashes, text = words.hashes(), owners(words.first)
+        place, items = self.hits(_shingles(hashes))
+        inside = text[place] == text[place + SHINGLE - 1]
         spans: dict[tuple[int, int], tuple[int, int]] = {}
-        for size in self.windows:
-            window, entry = self.candidates(sums, size)
-            inside = text[window] == text[window + size - 1]
-            _, items, _, _ = self.windows[size]
-            for at, doc, item in zip(window[inside].tolist(), text[window[inside]].tolist(), items[entry[inside]].tolist(), strict=True):
-                first, last = spans.get((doc, item), (at, at))
-                spans[doc, item] = min(first, at), max(last, at + size)
+        for at, doc, item in zip(place[inside].tolist(), text[place[inside]].tolist(), items[inside].tolist(), strict=True):
+            first, _ = spans.get((doc, item), (at, at))
+            spans[doc, item] = first, at
         out = defaultdict(list)
         for (doc, item), (first, last) in sorted(spans.items()):
             longest = self.items[item].longest + SHINGLE

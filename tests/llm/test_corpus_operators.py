@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +78,26 @@ def test_copies_with_a_word_more_or_less_are_found():
         assert less == [{"item_id": i, "similarity": pytest.approx((n - 5) / (n + 4)), "first_word": 50, "n_words": n + 3}]
 
 
+def test_every_copy_that_is_similar_enough_is_found():
+    rng = random.Random(9)
+    items = [_words(rng, 100) for _ in range(400)]
+    copies = [i[:20] + ["changed"] + i[21:60] + ["again"] + i[61:] for i in items]
+    assert [[m["item_id"] for m in found] for found in _found(items, copies)] == [[i] for i in range(400)]
+
+
+def test_best_region_matches_brute_force():
+    rng = random.Random(10)
+    for _ in range(300):
+        item, text = (rng.choices(range(rng.randint(2, 9)), k=n) for n in (rng.randint(1, 9), 20))
+        best = 0.0
+        for lo, hi in itertools.combinations(range(21), 2):
+            a, b = Counter(item), Counter(text[lo:hi])
+            best = max(best, (a & b).total() / (a | b).total())
+        found, first, size = decontamination.Item(np.array(item, np.uint64)).best_region(np.array(text, np.uint64))
+        a, b = Counter(item), Counter(text[first : first + size])
+        assert found == (best if best >= 0.8 else 0.0) == (a & b).total() / (a | b).total()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(7)
