@@ -1,8 +1,8 @@
-"""Near-duplicate documents by order-aware sketches and banded alignment.
+"""Near-duplicate documents by order-aware sketches and alignment.
 
-Texts are compared as sequences of five-word shingles, each labelled with how
-often it occurred before in the same text, so that all of a text's shingles
-differ.  A sketch component takes the two labelled shingles with the smallest
+Texts are compared as sequences of five-word shingles.  For the sketches, each is
+labelled with how often it occurred before in the same text, so that all of a
+text's shingles differ.  A sketch component takes the two labelled shingles with the smallest
 hashes *in text order*; two texts agree on it when they share both and keep
 their order, so the chance follows edit similarity rather than mere overlap.
 Two components make a bucket key, and 16 keys find a pair of similarity 0.8
@@ -14,10 +14,10 @@ members with a few of the best connected ones only, and links join up through
 connected components.  Comparisons therefore grow with the number of texts,
 not with the square of a group's size.
 
-A candidate pair counts as linked when the longest common chain of labelled
-shingles, searched within a band around the diagonal, makes up at least 0.8 of
-the shingles of both texts together.  The band is as wide as a pair of that
-similarity can drift, so it hides no match.
+A candidate pair counts as linked when the longest common subsequence of their
+shingles, without labels, makes up at least 0.8 of the shingles of both texts
+together.  Any two equal shingles may match there, so an edit inside a repeated
+line costs no more than elsewhere.
 
 Equal texts are one node of the graph from the start.  A text without words is
 a duplicate of none.
@@ -25,7 +25,6 @@ a duplicate of none.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +43,9 @@ SIMILARITY = 0.8
 KEYS = 16
 COMPONENTS_PER_KEY = 2
 
+#: Places of a text that are aligned at once.
+ALIGNED_BITS = 4096
+
 #: Texts of a bucket that all its members are compared with: the best connected of
 #: each of so many random parts.
 HUBS = 6
@@ -91,25 +93,51 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, KEYS, dtype=np.int32), pa.array(flat))
 
 
+def common_length(x: np.ndarray, y: np.ndarray) -> int:
+    """Length of the longest common subsequence.
+
+    Works on a whole block of ``y`` at once: one bit for each of its places, which is
+    cleared when the subsequence grows there.  ``carry`` takes what a block hands on
+    to the next one at each place of ``x``.
+    """
+    values, carry, length = x.tolist(), [0] * len(x), 0
+    for lo in range(0, len(y), ALIGNED_BITS):
+        block = y[lo : lo + ALIGNED_BITS].tolist()
+        places: dict[int, int] = {}
+        for j, value in enumerate(block):
+            places[value] = places.get(value, 0) | 1 << j
+        size = len(block)
+        full = bits = (1 << size) - 1
+        for i, value in enumerate(values):
+            match = bits & places.get(value, 0)
+            if match or carry[i]:
+                total = bits + match + carry[i]
+                carry[i] = total >> size
+                bits = total & full | bits ^ match
+        length += size - bits.bit_count()
+    return length
+
+
+def _common_start(x: np.ndarray, y: np.ndarray) -> int:
+    n = min(len(x), len(y))
+    differ = np.flatnonzero(x[:n] != y[:n])
+    return int(differ[0]) if len(differ) else n
+
+
 def aligned_similarity(x: np.ndarray, y: np.ndarray, least: float = SIMILARITY) -> float:
-    """Share of two texts' labelled shingles that one banded alignment matches; 0 if below ``least``."""
-    longest = max(len(x), len(y))
-    if min(len(x), len(y)) < least * longest:
-        return 0.0
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    if len(i) < least * (len(x) + len(y) - len(i)):
+    """Share of two texts' shingles that one alignment matches; 0 if below ``least``."""
+    total = len(x) + len(y)
+    if min(len(x), len(y)) < least * max(len(x), len(y)):
         return 0.0
-    order = np.argsort(i)
-    i, j = i[order], j[order]
-    j = j[np.abs(i - j) <= np.ceil((1 - least) * longest)]
-    matched = len(j)
-    if (j[1:] < j[:-1]).any():
-        tails: list[int] = []
-        for value in j.tolist():
-            k = bisect_left(tails, value)
-            tails[k : k + 1] = [value]
-        matched = len(tails)
-    similarity = matched / (len(x) + len(y) - matched)
+    start = _common_start(x, y)
+    x, y = x[start:], y[start:]
+    end = _common_start(x[::-1], y[::-1])
+    x, y = x[: len(x) - end], y[: len(y) - end]
+    x, y = x[np.isin(x, y)], y[np.isin(y, x)]
+    matched = start + end + min(len(x), len(y))
+    if matched >= least * (total - matched):
+        matched = start + end + common_length(x, y)
+    similarity = matched / max(total - matched, 1)
     return similarity if similarity >= least else 0.0
 
 
@@ -119,7 +147,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = pa.chunked_array([batch["text_a"], batch["text_b"]]).combine_chunks().dictionary_encode()
         sequences: list[np.ndarray] = []
         for words in chunks(texts.dictionary):
-            shingles, first = labelled_shingles(words)
+            shingles, first = words.shingles(SHINGLE)
             sequences += [shingles[lo:hi] for lo, hi in zip(first[:-1], first[1:], strict=True)]
         a, b = np.split(texts.indices.to_numpy(), 2)
         linked = [aligned_similarity(sequences[x], sequences[y]) > 0 for x, y in zip(a, b, strict=True)]

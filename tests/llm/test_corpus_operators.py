@@ -58,6 +58,28 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edit_in_a_repeated_line_keeps_the_link():
+    rng = random.Random(11)
+    line, rest = _words(rng, 8), _words(rng, 60)
+    text = rest[:10] + line * 20 + rest[10:]
+    edited = text[:12] + ["changed"] + text[13:]
+    pair = pa.record_batch([[b"a"], [b"b"], [" ".join(text)], [" ".join(edited)]], ["a", "b", "text_a", "text_b"])
+    assert [links.num_rows for links in near_duplicates._linked(iter([pair]))] == [1]
+
+
+def test_alignment_matches_the_textbook_table(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "ALIGNED_BITS", 7)
+    rng = random.Random(12)
+    for _ in range(200):
+        x, y = (rng.choices(range(5), k=rng.randint(0, 30)) for _ in range(2))
+        row = [0] * (len(y) + 1)
+        for a in x:
+            before, row = row, [0]
+            for j, b in enumerate(y):
+                row.append(before[j] + 1 if a == b else max(before[j + 1], row[j]))
+        assert near_duplicates.common_length(np.array(x), np.array(y)) == row[-1]
+
+
 def _found(items, texts):
     index = decontamination.BenchmarkIndex(list(range(len(items))), [" ".join(i) for i in items])
     matches = []
