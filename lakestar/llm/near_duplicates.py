@@ -8,11 +8,12 @@ their order, so the chance follows edit similarity rather than mere overlap.
 Two components make a bucket key, and 16 keys find a pair of similarity 0.8
 with a chance above 0.999.
 
-Buckets never turn into all pairs.  Texts that share buckets with many others
-are close to what a group of copies descends from; each bucket compares its
-members with a few of the best connected ones only, and links join up through
-connected components.  Comparisons therefore grow with the number of texts,
-not with the square of a group's size.
+Texts that share buckets with many others are close to what a group of copies
+descends from.  Each bucket first compares its members with a few of the best
+connected ones, and links join up through connected components, so that most
+copies of a large group meet without comparing all pairs.  Then all pairs of a
+bucket whose texts are still in different components are compared too, except
+those that share too few shingles to be similar enough.
 
 A candidate pair counts as linked when the longest common subsequence of their
 shingles, without labels, makes up at least 0.8 of the shingles of both texts
@@ -35,7 +36,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from lakestar.llm.columns import free_name
 from lakestar.llm.components import connected_components
-from lakestar.llm.text_arrays import Words, chunks, constants, mix, occurrence
+from lakestar.llm.text_arrays import Words, chunks, constants, mix, occurrence, owners
 from lakestar.session import shared_root
 
 SHINGLE = 5
@@ -46,7 +47,7 @@ COMPONENTS_PER_KEY = 2
 #: Places of a text that are aligned at once.
 ALIGNED_BITS = 4096
 
-#: Texts of a bucket that all its members are compared with: the best connected of
+#: Texts of a bucket that all its members are compared with first: the best connected of
 #: each of so many random parts.
 HUBS = 6
 
@@ -154,20 +155,69 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket in which b is one of the best connected."""
+def _crowded(nodes: DataFrame) -> DataFrame:
+    """Members (key, node, votes) of the buckets that hold more than one."""
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     crowded = keyed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     shared = keyed.join(crowded, "key")
     votes = shared.groupBy("node").agg(F.sum("members").alias("votes"))
-    ranked = shared.select("key", "node").join(votes, "node").checkpoint()
-    part = F.pmod(F.xxhash64("node") + F.pmod("key", F.lit(4)), F.lit(HUBS))
+    return shared.select("key", "node").join(votes, "node")
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket in which one is among the best connected."""
+    part = F.pmod(F.xxhash64("node", "key"), F.lit(HUBS))
     best = F.struct("votes", "node")
-    hubs = ranked.groupBy("key").agg(F.array_compact(F.array(*[F.max(F.when(part == i, best)) for i in range(HUBS)])).alias("hubs"))
-    pairs = ranked.select("key", "node").join(hubs, "key").select("node", F.explode("hubs.node").alias("hub"))
+    hubs = members.groupBy("key").agg(F.array_compact(F.array(*[F.max(F.when(part == i, best)) for i in range(HUBS)])).alias("hubs"))
+    pairs = members.select("key", "node").join(hubs, "key").select("node", F.explode("hubs.node").alias("hub"))
     return pairs.filter("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row (id, home, shingle) for each labelled shingle of texts (id, home, text)."""
+    for batch in batches:
+        done = 0
+        for words in chunks(batch["text"]):
+            shingles, first = labelled_shingles(words)
+            owner = pa.array(owners(first) + done)
+            done += len(words)
+            yield pa.record_batch([batch["id"].take(owner), batch["home"].take(owner), pa.array(shingles.view(np.int64))], ["id", "home", "shingle"])
+
+
+def _pairs_apart(members: DataFrame, nodes: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of nodes that share a bucket, are in different components and may be similar enough.
+
+    Texts of two components can only match in shingles that more than one component
+    holds.  Pairs in which these are too few for the least similarity are left out.
+    """
+    placed = members.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
+    apart = placed.join(mixed, "key").checkpoint()
+
+    source = apart.select("node", "root").distinct().join(texts, "node")
+    rows = source.select(F.xxhash64("node").alias("id"), F.xxhash64("root").alias("home"), "text").mapInArrow(_shingle_rows, "id long, home long, shingle long")
+    common = rows.groupBy("shingle").agg((F.min("home") != F.max("home")).cast("int").alias("common"))
+    sizes = rows.join(common, "shingle").groupBy("id").agg(F.count("*").alias("size"), F.sum("common").alias("common"))
+
+    known = apart.select("node").distinct().withColumn("id", F.xxhash64("node")).join(sizes, "id").join(nodes.select("node", "keys"), "node")
+    # A text whose common shingles are too few for a text of their number has no partner.
+    known = known.filter(F.col("common") >= SIMILARITY * F.col("size") - 1e-6).drop("id")
+    sides = apart.join(known, "node").checkpoint()
+    x, y = sides.alias("x"), sides.alias("y")
+    enough = F.least("x.common", "y.common") * (1 + SIMILARITY) >= SIMILARITY * (F.col("x.size") + F.col("y.size")) - 1e-6
+    once = F.get(F.array_intersect("x.keys", "y.keys"), F.lit(0)) == F.col("x.key")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & enough & once)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough."""
+    text_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    text_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    compared = pairs.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b")
+    return compared.mapInArrow(_linked, "a binary, b binary")
+
+
 def _has_words(text: Column) -> Column:
     return F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
 
@@ -190,7 +240,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     nodes = prints.filter("keys is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")).checkpoint()
-    pairs = _candidates(nodes).checkpoint()
+    crowded = _crowded(nodes).checkpoint()
+    pairs = _hub_pairs(crowded).checkpoint()
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first_id"), "node")
     source = _with_digest(docs).withColumnRenamed("node", "digest")
@@ -200,10 +251,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["node"])
         .checkpoint()
     )
-    text_a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    text_b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    compared = pairs.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b")
-    roots = connected_components(compared.mapInArrow(_linked, "a binary, b binary"))
+    roots = connected_components(_links(pairs, texts))
+    rest = _pairs_apart(crowded, nodes, roots, texts).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    roots = connected_components(_links(rest, texts).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     members = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = members.groupBy("root").agg(F.min(F.struct("first_id", "node")).alias("first"))

@@ -58,6 +58,15 @@ def test_benchmark_passages_are_found(spark):
     assert decontamination.contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_are_linked_whatever_else_shares_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_sketch", lambda text: F.array(F.lit(7).cast("long")))
+    rng = random.Random(13)
+    originals = [_words(rng, 80) for _ in range(10)]
+    docs = _docs(spark, [" ".join(t) for o in originals for t in (o, [*o[:40], "changed", *o[41:]])])
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert classes == {i: i - i % 2 for i in range(20)}
+
+
 def test_edit_in_a_repeated_line_keeps_the_link():
     rng = random.Random(11)
     line, rest = _words(rng, 8), _words(rng, 60)
