@@ -189,8 +189,7 @@ def fit_rates(model: DomainModel, measured: DataFrame, shares: dict[str, float])
     """Chances by domain and the rate of each combination of bins.
 
     The domain with the largest share is used whole and sets the size of the mix.
-    Others are cut down to their share of it; one that holds less is used whole too,
-    not repeated.  Domains without a share have the target zero.  Without labels there
+    Others are cut down to their share of it, or repeated if they hold less.  Domains without a share have the target zero.  Without labels there
     are no domains, and every rate is one.
     """
     bins = list(_measures(model.telling))
@@ -207,7 +206,7 @@ def fit_rates(model: DomainModel, measured: DataFrame, shares: dict[str, float])
     now = held = tokens_by_domain(errors)
     goal = [shares.get(d, 0.0) for d in model.domains]
     total = next((h / g for g, h in sorted(zip(goal, held, strict=True), reverse=True) if g > 0 and h > 0), 0.0)
-    targets = [min(h, total * g) for h, g in zip(held, goal, strict=True)]
+    targets = [total * g for g in goal]
     for _ in range(STEPS if total else 0):
         missed = [a - t for a, t in zip(now, targets, strict=True)]
         errors.append([e / h if h else 0.0 for e, h in zip(missed, held, strict=True)])
