@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakestar.llm import (
     chat_format,
     decontamination,
+    fingerprints,
     html_text,
     language_id,
     near_duplicates,
@@ -129,3 +130,42 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = _read(spark, source_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_fingerprints(docs: DataFrame, sought: Column) -> DataFrame:
+    """Fingerprints of documents and of their edited texts, and how alike they and the next documents' are.
+
+    ``docs`` has doc_id, text, edited and next_id.  Where ``sought`` holds for a
+    doc_id, ``n_near`` counts the other documents within the search's radius; elsewhere it is null.
+    """
+    kept = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    described = docs.select(
+        "doc_id",
+        "next_id",
+        F.char_length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.inline(F.array(F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))),
+    )
+    prints = fingerprints.fingerprints(described, [*kept, "is_edited"])
+    side = [F.max(F.when(F.col("is_edited") == edited, F.col("fingerprint"))).alias(name) for edited, name in ((False, "own"), (True, "edited"))]
+    paired = prints.groupBy(*kept).agg(*side).checkpoint()
+
+    copies = paired.groupBy(F.col("own").alias("fingerprint")).agg(F.count("*").alias("copies"))
+    wanted = paired.filter(sought).select(F.col("own").alias("fingerprint"))
+    found = fingerprints.within_radius(wanted, copies).join(copies.withColumnRenamed("fingerprint", "found"), "found")
+    near = found.groupBy(F.col("sought").alias("own")).agg((F.sum("copies") - 1).alias("n_near"))
+    following = paired.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("own").alias("next"))
+    return (
+        paired.join(following, "next_id", "left")
+        .join(near, "own", "left")
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            fingerprints.as_hex(F.col("own")).alias("fingerprint"),
+            fingerprints.as_hex(F.col("edited")).alias("edited_fingerprint"),
+            fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+            fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"),
+            F.when(sought, F.col("n_near")).alias("n_near"),
+        )
+    )
