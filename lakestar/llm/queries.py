@@ -9,6 +9,7 @@ from lakestar.llm import (
     chat_format,
     decontamination,
     fingerprints,
+    hard_negatives,
     html_text,
     language_id,
     near_duplicates,
@@ -17,8 +18,9 @@ from lakestar.llm import (
     secret_scan,
     source_mixing,
     token_counts,
+    whitening,
 )
-from lakestar.llm.columns import held_out
+from lakestar.llm.columns import held_out, scaled_vector
 from lakestar.sources.tables import table_path
 
 #: Shares of tokens that the mixed corpus aims at.
@@ -27,6 +29,9 @@ DOMAIN_SHARES = {"good": 0.98, "poor": 0.01, "toxic": 0.01}
 #: Quality scores from here on count as good.
 GOOD_SCORE = 0.3
 
+#: Embeddings are compared as whole multiples of one over this.
+SCORE_SCALE = 256
+
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
@@ -169,3 +174,24 @@ def document_fingerprints(docs: DataFrame, sought: Column) -> DataFrame:
             F.when(sought, F.col("n_near")).alias("n_near"),
         )
     )
+
+
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """Each vector (vec_id, vector) along the main components of all of them, one row for each component."""
+    fitted = whitening.fit_whitening(vectors)
+    projected = vectors.withColumn("found", fitted.project(F.col("vector"))).filter("found is not null")
+    return projected.select("vec_id", F.col("found.deviation").alias("deviation"), F.posexplode("found.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(fitted.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def embedding_negatives(embeddings: DataFrame, is_anchor: Column) -> DataFrame:
+    """Hard negatives of the anchors among ``embeddings`` (vec_id, label, embedding)."""
+    vectors = embeddings.select("vec_id", "label", scaled_vector(F.col("embedding"), SCORE_SCALE).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, is_anchor)
