@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakestar.config import DEFAULT_AS_OF
 from lakestar.plans import baskets, clusters, estimates, explore, extracts, history, quality, reconciliation, reports, silver, trends
 from lakestar.plans.gold import Star
-from lakestar.plans.refresh import write_quality_summary
+from lakestar.plans.refresh import set_up_live, write_quality_summary
 from lakestar.plans.warehouse import Warehouse
 from lakestar.session import new_run_folder
 from lakestar.sources.schemas import SOURCE_TABLES
@@ -50,7 +50,7 @@ def published_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = A
     with _lock:
         wh = _published.get(key)
         if wh is None:
-            wh = Warehouse(spark, new_run_folder(spark, "warehouse"), name=f"lakestar_{uuid.uuid4().hex[:8]}")
+            wh = _new_warehouse(spark)
             wh.init()
             run_id = uuid.uuid4().hex
             wh.load_silver(run_id, as_of, bronze=read_sources(spark, source_dir))
@@ -59,6 +59,10 @@ def published_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = A
         return wh
 
 
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_run_folder(spark, "warehouse"), name=f"lakestar_{uuid.uuid4().hex[:8]}")
+
+
 def star(spark: SparkSession, source_dir: str) -> Star:
     return published_warehouse(spark, source_dir).star()
 
@@ -444,3 +448,10 @@ def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.load_silver(run_id, AS_OF, bronze=read_sources(spark, source_dir))
     counts = wh.publish_gold(run_id, AS_OF)
     return spark.createDataFrame(list(counts.items()), "relation STRING, rows BIGINT")
+
+
+# -- warehouse upkeep ---------------------------------------------------------
+
+
+def warehouse_setup_live_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return set_up_live(_new_warehouse(spark), source_dir, AS_OF, "parquet")

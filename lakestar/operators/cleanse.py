@@ -101,7 +101,9 @@ def parse_int_date(c: Column, strict: bool = True) -> Column:
         year = F.call_function("div", c, F.lit(10_000)).cast("int")
         month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
         day = (c % 100).cast("int")
-        parsed = F.make_date(year, month, day)
+        # Outside ANSI mode an impossible date would come back as NULL.
+        date = F.make_date(year, month, day)
+        parsed = F.when(date.isNull(), F.raise_error(F.concat(F.lit("impossible date: "), c.cast("string"))).cast("date")).otherwise(date)
     else:
         parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
     return F.when(eight_chars, parsed).otherwise(F.lit(None).cast("date"))

@@ -78,3 +78,21 @@ def load_audit_rows(wh: Warehouse, run_id: str) -> DataFrame:
         .select("layer", "table_name", "rows_written", "seconds", "status", "error_message")
     )
 
+
+def set_up_live(wh: Warehouse, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, source_format: str = "csv") -> DataFrame:
+    """Define an empty warehouse whose gold follows silver, then load bronze and silver.
+
+    Returns a row per relation: its kind, its columns, and its rows before and after the loads.
+    """
+    wh.init()
+    for layer in ("bronze", "silver"):
+        wh.define_tables(layer)
+    wh.create_live_gold(as_of)
+    # Counted now: a plan would count the tables as they are when it runs.
+    counted = wh.relation_counts()
+    before = wh.spark.createDataFrame(counted.collect(), counted.schema).withColumnRenamed("rows", "rows_before")
+    run_id = uuid.uuid4().hex
+    wh.load_bronze(source_dir, run_id, source_format, as_of)
+    wh.load_silver(run_id, as_of)
+    after = wh.relation_counts().withColumnRenamed("rows", "rows_after")
+    return wh.column_lists().join(before, ["layer", "relation"]).join(after, ["layer", "relation"])

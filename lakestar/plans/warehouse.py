@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lakestar.config import DEFAULT_AS_OF, RunSettings
 from lakestar.plans import gold as gold_plans
 from lakestar.plans import reports as report_plans
+from lakestar.plans.live_gold import view_queries
 from lakestar.plans.silver import SILVER_BUILDERS
 from lakestar.sources.csv_source import count_blank_lines, read_source, split_rejects
 from lakestar.sources.schemas import SOURCE_TABLES, bronze_schema
@@ -104,11 +105,35 @@ class Warehouse:
             if reset:
                 for t in self.spark.catalog.listTables(ns):
                     if not t.isTemporary:
-                        self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{t.name}")
+                        self._drop(layer, t.name)
         if reset:
             self._record_step(uuid.uuid4().hex, "reset", None, DEFAULT_AS_OF)
         self._register_from_log()
 
+    def _is_view(self, layer: str, relation: str) -> bool:
+        name = self.qualified(layer, relation)
+        return self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "VIEW"
+
+    def _drop(self, layer: str, relation: str) -> None:
+        kind = "VIEW" if self._is_view(layer, relation) else "TABLE"
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(layer, relation)}")
+
+    def create_live_gold(self, as_of: dt.date = DEFAULT_AS_OF, replace: bool = False) -> None:
+        """Make the five gold relations views over the silver tables, which must exist.
+
+        Any later load of silver then shows in gold at once, without publishing.
+        Gold relations that exist are left alone unless ``replace`` is set.
+        ``as_of`` is the day on which the reports' ages and spans end.
+        """
+        for relation, query in view_queries(self.namespace("silver"), self.namespace("gold"), as_of).items():
+            if replace:
+                self._drop("gold", relation)
+            if not self.spark.catalog.tableExists(self.qualified("gold", relation)):
+                self.spark.sql(f"CREATE VIEW {self.qualified('gold', relation)} AS {query}")
+        if self._is_view("gold", "fact_sales"):
+            self._gold_folder = None
+            self._record_step(uuid.uuid4().hex, "live_gold", None, as_of)
+
     def define_tables(self, layer: str, run_id: str = "defined") -> None:
         """Register the six typed tables of a bronze or silver layer, empty, where none exists yet.
 
@@ -221,14 +246,20 @@ class Warehouse:
         for r in latest:
             if not self.spark.catalog.tableExists(self.qualified(r.layer, r.table_name)):
                 self._point(r.layer, r.table_name, r.location)
-        published = self._since_reset(self.steps_log()).filter(F.col("step") == "gold_publish")
-        self._gold_folder = published.agg(F.max_by("location", "logged_at")).first()[0]
+        steps = self._since_reset(self.steps_log()).filter(F.col("step").isin("gold_publish", "live_gold"))
+        gold = steps.orderBy(F.desc("logged_at")).first()
+        self._gold_folder = gold.location if gold else None
         if self._gold_folder:
             self._point_gold()
+        elif gold:
+            self.define_tables("silver")
+            self.create_live_gold(gold.as_of)
 
     def _point_gold(self) -> None:
         """Point the five gold tables of the catalog at the recorded publication."""
         for rel in GOLD_RELATIONS:
+            if self._is_view("gold", rel):
+                self._drop("gold", rel)
             self._point("gold", rel, f"{self._gold_folder}/{rel}")
 
     def unfinished_run(self) -> str | None:
@@ -377,6 +408,14 @@ class Warehouse:
         rows = [(i + 1, f.name, f.dataType.simpleString().upper()) for i, f in enumerate(schema.fields)]
         return self.spark.createDataFrame(rows, "ordinal INT, column_name STRING, data_type STRING")
 
+    def column_lists(self) -> DataFrame:
+        """Every relation with its kind and its columns in order, as 'name TYPE' joined by commas."""
+        rows = []
+        for r in self.list_tables().collect():
+            fields = self.table(r.layer, r.relation).schema.fields
+            rows.append((*r, ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in fields)))
+        return self.spark.createDataFrame(rows, "layer STRING, relation STRING, kind STRING, column_list STRING")
+
     def relation_counts(self) -> DataFrame:
         """Row count of every stored relation, as (layer, relation, rows).
 
