@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lakestar.config import DEFAULT_AS_OF
 from lakestar.plans import baskets, clusters, estimates, explore, extracts, history, quality, reconciliation, reports, silver, trends
 from lakestar.plans.gold import Star
+from lakestar.plans.incremental import refresh_with_extracts
 from lakestar.plans.refresh import set_up_live, write_quality_summary
 from lakestar.plans.warehouse import Warehouse
 from lakestar.session import new_run_folder
@@ -455,3 +456,12 @@ def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_setup_live_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return set_up_live(_new_warehouse(spark), source_dir, AS_OF, "parquet")
+
+
+def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _new_warehouse(spark)
+    wh.init()
+    wh.load_bronze(source_dir, source_format="parquet", as_of=AS_OF)
+    wh.load_silver(as_of=AS_OF)
+    wh.publish_gold(as_of=AS_OF)
+    return refresh_with_extracts(wh, read_extract_lines(spark, source_dir), AS_OF)

@@ -87,6 +87,15 @@ def close_validity(df: DataFrame, keys: Sequence[str], start: str, end: str, tie
     return df.withColumn(end, F.date_sub(F.lead(F.col(start).cast("date")).over(w), 1))
 
 
+def _eight_chars(c: Column) -> Column:
+    return c.between(10_000_000, 99_999_999) | c.between(-9_999_999, -1_000_000)
+
+
+def impossible_date(c: Column) -> Column:
+    """Whether a yyyyMMdd integer looks like a date but is none, so that strict parsing fails."""
+    return F.coalesce(_eight_chars(c) & F.try_to_date(c.cast("string"), "yyyyMMdd").isNull(), F.lit(False))
+
+
 def parse_int_date(c: Column, strict: bool = True) -> Column:
     """A yyyyMMdd integer as a DATE.
 
@@ -96,7 +105,6 @@ def parse_int_date(c: Column, strict: bool = True) -> Column:
     the integer's digits with ``make_date`` instead of formatting and parsing
     text, which is several times cheaper per value.
     """
-    eight_chars = c.between(10_000_000, 99_999_999) | c.between(-9_999_999, -1_000_000)
     if strict:
         year = F.call_function("div", c, F.lit(10_000)).cast("int")
         month = (F.call_function("div", c, F.lit(100)) % 100).cast("int")
@@ -106,7 +114,7 @@ def parse_int_date(c: Column, strict: bool = True) -> Column:
         parsed = F.when(date.isNull(), F.raise_error(F.concat(F.lit("impossible date: "), c.cast("string"))).cast("date")).otherwise(date)
     else:
         parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
-    return F.when(eight_chars, parsed).otherwise(F.lit(None).cast("date"))
+    return F.when(_eight_chars(c), parsed).otherwise(F.lit(None).cast("date"))
 
 
 def parse_int_dates(df: DataFrame, cols: Sequence[str], strict: bool = True) -> DataFrame:

@@ -118,6 +118,10 @@ class Warehouse:
         kind = "VIEW" if self._is_view(layer, relation) else "TABLE"
         self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(layer, relation)}")
 
+    def gold_is_live(self) -> bool:
+        """Whether gold is views over silver."""
+        return self._is_view("gold", "fact_sales")
+
     def create_live_gold(self, as_of: dt.date = DEFAULT_AS_OF, replace: bool = False) -> None:
         """Make the five gold relations views over the silver tables, which must exist.
 
@@ -130,7 +134,7 @@ class Warehouse:
                 self._drop("gold", relation)
             if not self.spark.catalog.tableExists(self.qualified("gold", relation)):
                 self.spark.sql(f"CREATE VIEW {self.qualified('gold', relation)} AS {query}")
-        if self._is_view("gold", "fact_sales"):
+        if self.gold_is_live():
             self._gold_folder = None
             self._record_step(uuid.uuid4().hex, "live_gold", None, as_of)
 
@@ -184,7 +188,8 @@ class Warehouse:
     def _append(self, rows: list[tuple], schema: str, table: str) -> None:
         self.spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{self.ops_root}/{table}")
 
-    def _read_ops(self, table: str, schema: str) -> DataFrame:
+    def read_ops(self, table: str, schema: str) -> DataFrame:
+        """One of the warehouse's own logs; empty if nothing was recorded yet."""
         try:
             return self.spark.read.schema(schema).parquet(f"{self.ops_root}/{table}")
         except AnalysisException as missing:
@@ -194,11 +199,11 @@ class Warehouse:
 
     def audit_log(self) -> DataFrame:
         """Every recorded table load, all runs."""
-        return self._read_ops("load_audit_log", AUDIT_SCHEMA)
+        return self.read_ops("load_audit_log", AUDIT_SCHEMA)
 
     def steps_log(self) -> DataFrame:
         """Recorded refresh steps (gold publish, quality summary, completion), all runs."""
-        return self._read_ops("refresh_steps", STEP_SCHEMA)
+        return self.read_ops("refresh_steps", STEP_SCHEMA)
 
     def _record(self, run_id: str, result: LoadResult | None, layer: str, table: str, seconds: float, error: str | None, as_of: dt.date) -> None:
         if error is None and result is not None:
@@ -287,6 +292,11 @@ class Warehouse:
         self._record(run_id, result, layer, table, result.seconds, None, as_of)
         return result
 
+    def switch(self, run_id: str, load: LoadResult, as_of: dt.date) -> None:
+        """Make a written copy the one that readers see, and record its load."""
+        self._point(load.layer, load.table_name, load.location)
+        self._record(run_id, load, load.layer, load.table_name, load.seconds, None, as_of)
+
     def load_bronze(self, source_dir: str, run_id: str | None = None, source_format: str = "csv", as_of: dt.date = DEFAULT_AS_OF, skip: dict | None = None,
                     paths: dict[str, str] | None = None) -> list[LoadResult]:
         """Load the six source tables into bronze, replacing each after a successful read.
@@ -353,15 +363,32 @@ class Warehouse:
         folder.  One log record then makes that folder the published one; the
         catalog's tables follow, and :meth:`init` completes that after a stop.
         """
-        run_id = run_id or uuid.uuid4().hex
-        folder = f"{self.root}/gold/{run_id}-{uuid.uuid4().hex[:8]}"
         silver = self.silver()
+
+        def relations(write: Callable[[DataFrame, str], DataFrame]) -> None:
+            self._write_star(silver, as_of, write)
+
+        return self.replace_gold(run_id or uuid.uuid4().hex, as_of, relations)
+
+    def replace_gold(self, run_id: str, as_of: dt.date, relations: Callable[[Callable[[DataFrame, str], DataFrame]], None]) -> dict[str, int]:
+        """Replace the five gold relations together by what ``relations`` writes; return their rows.
+
+        It is given a function that writes a DataFrame as a relation and returns the written table.
+        """
+        folder = f"{self.root}/gold/{run_id}-{uuid.uuid4().hex[:8]}"
         counts: dict[str, int] = {}
 
         def write(df: DataFrame, rel: str) -> DataFrame:
             counts[rel] = self.write_parquet(df, f"{folder}/{rel}", f"gold_{rel}")
             return self.spark.read.parquet(f"{folder}/{rel}")
 
+        relations(write)
+        self._record_step(run_id, "gold_publish", folder, as_of)
+        self._gold_folder = folder
+        self._point_gold()
+        return counts
+
+    def _write_star(self, silver: dict[str, DataFrame], as_of: dt.date, write: Callable[[DataFrame, str], DataFrame]) -> None:
         # The two dimensions are independent, and so are the two reports: each
         # pair is built and written as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -384,10 +411,6 @@ class Warehouse:
             ]
             for job in report_jobs:
                 job.result()
-        self._record_step(run_id, "gold_publish", folder, as_of)
-        self._gold_folder = folder
-        self._point_gold()
-        return counts
 
     # -- listings --------------------------------------------------------------
 
