@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.config import DEFAULT_AS_OF
-from lakestar.plans import baskets, clusters, estimates, explore, extracts, history, quality, reconciliation, reports, silver, trends
+from lakestar.plans import baskets, clusters, estimates, explore, extracts, forecast, history, quality, reconciliation, reports, silver, trends
 from lakestar.plans.gold import Star
 from lakestar.plans.incremental import refresh_with_extracts
 from lakestar.plans.refresh import set_up_live, write_quality_summary
@@ -451,6 +451,10 @@ def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "relation STRING, rows BIGINT")
 
 
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.sales_forecast(star(spark, source_dir))
+
+
 # -- warehouse upkeep ---------------------------------------------------------
 
 
