@@ -78,6 +78,8 @@ class Warehouse:
         self.name = name
         self.settings = settings or RunSettings()
         self._gold_folder: str | None = None
+        #: Folders of the table copies that this object wrote.
+        self.written: list[str] = []
 
     # -- namespaces and tables -------------------------------------------------
 
@@ -172,10 +174,20 @@ class Warehouse:
             return self.spark.read.parquet(f"{self._gold_folder}/{table}")
         return self.spark.table(self.qualified(layer, table))
 
+    def location(self, layer: str, relation: str) -> str | None:
+        """The folder that readers of a relation see; None for a view and a relation that doesn't exist."""
+        if layer == "gold" and self._gold_folder:
+            return f"{self._gold_folder}/{relation}"
+        name = self.qualified(layer, relation)
+        if not self.spark.catalog.tableExists(name) or self._is_view(layer, relation):
+            return None
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first().data_type
+
     def write_parquet(self, df: DataFrame, location: str, label: str) -> int:
         """Write ``df`` as Parquet to a new folder and return the rows written."""
         obs = Observation(f"rows_{label}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+        self.written.append(location)
         return int(obs.get["rows"])
 
     def write_version(self, df: DataFrame, layer: str, table: str, run_id: str) -> tuple[str, int]:
