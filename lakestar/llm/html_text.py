@@ -2,9 +2,10 @@
 
 A page becomes a flat list of text blocks.  Each block is described by its
 number of words and share of linked words, the same of its two neighbours,
-whether it stands inside the page's article element, and whether something
+where it stands to the page's article element, and whether something
 around it is named as a menu, advert, footer or the like.  A decision tree
 learned from the small labelled table below says which blocks are main text.
+On pages without an article element, sizes and links decide.
 """
 
 from __future__ import annotations
@@ -20,54 +21,73 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-#: Labelled blocks.  in_article: 1 inside, 0 outside, -1 if the page has no article element.
-FEATURES = ("in_article", "named_aside", "words", "links", "words_before", "links_before", "words_after", "links_after")
+#: Where a block stands: outside the page's article element, on a page that has none, or inside.
+OUTSIDE, NO_ARTICLE, INSIDE = 0, 1, 2
+
+#: Labelled blocks: sizes in words, links as the share of linked words.
+FEATURES = ("place", "named_aside", "words", "links", "words_before", "links_before", "words_after", "links_after")
 EXAMPLES = """
-in_article named_aside words links words_before links_before words_after links_after main
- 1 0   7 0.0   9 0.0  60 0.0 1
- 1 0  60 0.0   7 0.0  85 0.1 1
- 1 0   3 0.0  60 0.0  70 0.0 1
- 1 0   1 0.0   0 0.0   0 0.0 1
- 1 0  90 0.1   3 0.0   9 0.4 1
- 1 0  12 0.5  40 0.0  35 0.0 1
- 1 0   5 1.0  60 0.0  50 0.0 1
- 1 0   9 0.0   6 1.0   8 0.2 1
- 1 0 150 0.0  12 0.0   0 0.0 1
- 1 1   9 0.0  60 0.0  70 0.0 0
- 1 1  40 0.0  60 0.0   9 0.0 0
- 1 1   4 1.0  90 0.0   4 1.0 0
- 1 1  25 0.2  80 0.0  30 0.1 0
- 1 1   6 0.0   7 0.0  60 0.0 0
- 0 0   9 0.0   1 1.0   7 0.0 0
- 0 0  30 0.0   1 1.0   7 0.0 0
- 0 0  70 0.1  60 0.0  12 0.0 0
- 0 0   2 1.0   2 1.0   2 1.0 0
- 0 0  14 0.1  60 0.0   0 0.0 0
- 0 1   1 1.0   0 0.0   1 1.0 0
- 0 1  12 0.0   1 1.0   7 0.0 0
- 0 1  45 0.0  60 0.0   0 0.0 0
--1 1   1 1.0   0 0.0   1 1.0 0
--1 1  10 0.0   1 1.0   8 0.0 0
--1 1  50 0.0  40 0.0  14 0.1 0
--1 1  30 0.1  80 0.0   0 0.0 0
--1 0  60 0.0   7 0.0  85 0.1 1
--1 0  85 0.1  60 0.0  40 0.0 1
--1 0  35 0.0  85 0.1   9 0.3 1
--1 0  20 0.0  60 0.0  50 0.0 1
--1 0  16 0.2  40 0.0  60 0.0 1
--1 0   7 0.0   1 1.0  60 0.0 1
--1 0   4 0.0  60 0.0  45 0.0 1
--1 0   9 0.0  30 0.0  70 0.1 1
--1 0   2 1.0   2 1.0   2 1.0 0
--1 0   3 1.0   0 0.0   2 1.0 0
--1 0  25 0.9  60 0.0   3 1.0 0
--1 0  18 0.8   4 1.0  20 0.9 0
--1 0   6 0.7   9 1.0  60 0.0 0
--1 0   8 1.0  50 0.0  40 0.0 0
+place named_aside words links words_before links_before words_after links_after main
+2 0   7 0.0   9 0.0  60 0.0 1
+2 0  60 0.0   7 0.0  85 0.1 1
+2 0   3 0.0  60 0.0  70 0.0 1
+2 0   1 0.0   0 0.0   0 0.0 1
+2 0  90 0.1   3 0.0   9 0.4 1
+2 0  12 0.5  40 0.0  35 0.0 1
+2 0   5 1.0  60 0.0  50 0.0 1
+2 0   9 0.0   6 1.0   8 0.2 1
+2 0   2 0.0   1 1.0   1 1.0 1
+2 0 150 0.0  12 0.0   0 0.0 1
+2 0  70 0.0  20 0.0  15 0.0 1
+2 1   9 0.0  60 0.0  70 0.0 0
+2 1  40 0.0  60 0.0   9 0.0 0
+2 1   4 1.0  90 0.0   4 1.0 0
+2 1  25 0.2  80 0.0  30 0.1 0
+2 1   6 0.0   7 0.0  60 0.0 0
+0 0   9 0.0   1 1.0   7 0.0 0
+0 0  30 0.0   1 1.0   7 0.0 0
+0 0  70 0.1  60 0.0  12 0.0 0
+0 0   2 1.0   2 1.0   2 1.0 0
+0 0  14 0.1  60 0.0   0 0.0 0
+0 0  40 0.0  35 0.0  50 0.0 0
+0 0   3 0.0  90 0.0  20 0.0 0
+0 0 120 0.0   8 0.0  60 0.0 0
+0 1   1 1.0   0 0.0   1 1.0 0
+0 1  12 0.0   1 1.0   7 0.0 0
+0 1  45 0.0  60 0.0   0 0.0 0
+1 1   1 1.0   0 0.0   1 1.0 0
+1 1  10 0.0   1 1.0   8 0.0 0
+1 1  50 0.0  40 0.0  14 0.1 0
+1 1  30 0.1  80 0.0   0 0.0 0
+1 0  60 0.0   7 0.0  85 0.1 1
+1 0  85 0.1  60 0.0  40 0.0 1
+1 0  35 0.0  85 0.1   9 0.3 1
+1 0  20 0.0  60 0.0  50 0.0 1
+1 0  16 0.2  40 0.0  60 0.0 1
+1 0  30 0.0  60 0.0   0 0.0 1
+1 0   7 0.0   1 1.0  60 0.0 1
+1 0   4 0.0  60 0.0  45 0.0 1
+1 0   9 0.0  30 0.0  70 0.1 1
+1 0   3 0.0  70 0.0   2 1.0 1
+1 0   3 0.0   2 1.0  60 0.0 1
+1 0   2 0.0   0 0.0  15 0.0 1
+1 0  60 0.0  20 0.0   2 1.0 1
+1 0  12 0.0  15 0.0   3 1.0 1
+1 0  30 0.0   5 0.0   1 1.0 1
+1 0  90 0.0   1 1.0   1 1.0 1
+1 0   2 0.0   1 1.0   1 1.0 0
+1 0   3 0.0   2 1.0   2 1.0 0
+1 0   2 1.0   2 1.0   2 1.0 0
+1 0   3 1.0   0 0.0   2 1.0 0
+1 0  25 0.9  60 0.0   3 1.0 0
+1 0  18 0.8   4 1.0  20 0.9 0
+1 0   6 0.7   9 1.0  60 0.0 0
+1 0   8 1.0  50 0.0  40 0.0 0
 """
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:noscript|template|select|svg|iframe|object)\b[^>]*/>"
     r"|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>"""
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)",
@@ -75,11 +95,14 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
+#: Names that begin so say what an element has beside its text, not what it is.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+")
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_WHOLE_PAGE = frozenset("html body main article".split())
 _ASIDE_TAGS = frozenset("nav footer aside form button menu dialog fieldset label".split())
 
 #: Parts of class, id and role names that mark what is not main text.
@@ -107,8 +130,10 @@ class Block:
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE_TAGS or tag == "header" and not in_article:
         return True
+    if tag in _WHOLE_PAGE:
+        return False
     for match in _NAMES.finditer(attributes) if "=" in attributes else ():
-        parts = set(_NAME_PART.findall((match[1] or match[2] or match[3] or "").lower()))
+        parts = set(_NAME_PART.findall(_LAYOUT.sub("", (match[1] or match[2] or match[3] or "").lower())))
         if parts & _ASIDE_NAMES or "header" in parts and not in_article:
             return True
     return False
@@ -158,7 +183,7 @@ def text_blocks(html: str) -> list[Block]:
             if tag in _SIBLINGS:
                 leave(tag, _SIBLINGS[tag])
             _, article, inside, link = open_tags[-1]
-            open_tags.append((tag, article or tag in ("article", "main"), inside or aside, link or tag == "a"))
+            open_tags.append((tag, article or tag in ("article", "main"), tag != "main" and (inside or aside), link or tag == "a"))
     if at < len(html):
         pieces.append((unescape(html[at:]), open_tags[-1][3]))
     close_block()
@@ -207,7 +232,7 @@ def main_text(html: str | None) -> str:
     sizes = [(0, 0.0), *((b.words, b.linked / b.words) for b in blocks), (0, 0.0)]
     kept = []
     for i, block in enumerate(blocks):
-        place = int(block.in_article) if has_article else -1
+        place = (INSIDE if block.in_article else OUTSIDE) if has_article else NO_ARTICLE
         if _decide(block_tree(), (place, int(block.aside), *sizes[i + 1], *sizes[i], *sizes[i + 2])):
             kept.append(block.text)
     return " ".join(kept)

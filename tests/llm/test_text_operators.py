@@ -112,6 +112,27 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert html_text.main_text(None) == html_text.main_text("<p") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("words", [1, 8, 40, 66, 70, 77, 300])
+@pytest.mark.parametrize("after", [0, 1, 9, 80])
+def test_no_article_text_is_lost(words, after):
+    blocks = [" ".join(["text"] * n) for n in (5, words, after, 12) if n]
+    page = "<nav><a>Home</a></nav><article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article><footer>end</footer>"
+    assert html_text.main_text(page) == " ".join(blocks)
+
+
+def test_pages_without_an_article_element():
+    text = ["A short title", " ".join(["word"] * 70), " ".join(["more"] * 20), "The last block counts as well."]
+    links = "".join(f"<div><a href=x>{name}</a></div>" for name in ("Home", "News", "About us"))
+    page = f"{links}{''.join(f'<p>{t}</p>' for t in text)}"
+    assert html_text.main_text(page) == html_text.main_text(page + links) == " ".join(text)
+
+
+def test_layout_names_and_closed_tags_keep_the_text():
+    page = '<body class="sidebar-left"><div class="has-sidebar no-ads"><article class="with-comments"><p>One<svg/> two</p><p>three</p></article></div>'
+    assert html_text.main_text(page) == "One two three"
+    assert html_text.main_text("<article>a<svg><text>x</text></svg>b<div class='sidebar'>c</div></article>") == "ab"
+
+
 def test_languages_of_words_and_texts(spark):
     english, german = "the cat and the dog with this thing that was ", "der hund und die katze mit einem ding das nicht "
     docs = spark.createDataFrame([(i, (english, german)[i % 2] * 5, ("en", "de")[i % 2]) for i in range(40)], "doc_id long, text string, lang string")
