@@ -13,12 +13,14 @@ descends from.  Each bucket first compares its members with a few of the best
 connected ones, and links join up through connected components, so that most
 copies of a large group meet without comparing all pairs.  Then all pairs of a
 bucket whose texts are still in different components are compared too, except
-those that share too few shingles to be similar enough.
+those that are sure to share too few shingles.  What a text can't share with another
+is bounded by a bitmap: a shingle whose bit the other text lacks is not in it.
 
 A candidate pair counts as linked when the longest common subsequence of their
 shingles, without labels, makes up at least 0.8 of the shingles of both texts
 together.  Any two equal shingles may match there, so an edit inside a repeated
-line costs no more than elsewhere.
+line costs no more than elsewhere.  The alignment keeps to a band around the diagonal, as wide
+as the shingles that two similar texts may leave unmatched.
 
 Equal texts are one node of the graph from the start.  A text without words is
 a duplicate of none.
@@ -27,6 +29,7 @@ a duplicate of none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +50,9 @@ COMPONENTS_PER_KEY = 2
 #: Places of a text that are aligned at once.
 ALIGNED_BITS = 4096
 
+#: 64-bit numbers that make up a text's bitmap of shingles.
+BITMAP = 32
+
 #: Texts of a bucket that all its members are compared with first: the best connected of
 #: each of so many random parts.
 HUBS = 6
@@ -94,9 +100,24 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, KEYS, dtype=np.int32), pa.array(flat))
 
 
-def common_length(x: np.ndarray, y: np.ndarray) -> int:
+@F.arrow_udf(ArrayType(LongType()))
+def _bitmap(texts: pa.Array) -> pa.Array:
+    """For each text, which of ``BITMAP`` * 64 classes of labelled shingles occur in it."""
+    rows = []
+    for words in chunks(texts):
+        shingles, first = labelled_shingles(words)
+        bits = np.zeros((len(words), BITMAP * 64), bool)
+        bits[owners(first), (shingles % np.uint64(BITMAP * 64)).astype(np.int64)] = True
+        rows.append(np.packbits(bits, axis=1).view(np.int64))
+    flat = np.concatenate(rows).ravel() if rows else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BITMAP, dtype=np.int32), pa.array(flat))
+
+
+def common_length(x: np.ndarray, y: np.ndarray, reach: int | None = None) -> int:
     """Length of the longest common subsequence.
 
+    With ``reach``, matches farther than that from the diagonal need not be found.
+
     Works on a whole block of ``y`` at once: one bit for each of its places, which is
     cleared when the subsequence grows there.  ``carry`` takes what a block hands on
     to the next one at each place of ``x``.
@@ -109,8 +130,10 @@ def common_length(x: np.ndarray, y: np.ndarray) -> int:
             places[value] = places.get(value, 0) | 1 << j
         size = len(block)
         full = bits = (1 << size) - 1
-        for i, value in enumerate(values):
-            match = bits & places.get(value, 0)
+        # Before the band a block only hands ``carry`` on as it is; after it there is none yet.
+        start, stop = (0, len(values)) if reach is None else (max(lo - reach, 0), min(lo + size + reach, len(values)))
+        for i in range(start, stop):
+            match = bits & places.get(values[i], 0)
             if match or carry[i]:
                 total = bits + match + carry[i]
                 carry[i] = total >> size
@@ -137,7 +160,9 @@ def aligned_similarity(x: np.ndarray, y: np.ndarray, least: float = SIMILARITY)
     x, y = x[np.isin(x, y)], y[np.isin(y, x)]
     matched = start + end + min(len(x), len(y))
     if matched >= least * (total - matched):
-        matched = start + end + common_length(x, y)
+        # Similar texts leave no more than this unmatched, so matches stray no farther from the diagonal.
+        unmatched = int(total * (1 - least) / (1 + least) + 1e-9) + 1
+        matched = start + end + common_length(x, y, unmatched)
     similarity = matched / max(total - matched, 1)
     return similarity if similarity >= least else 0.0
 
@@ -202,9 +227,16 @@ def _pairs_apart(members: DataFrame, nodes: DataFrame, roots: DataFrame, texts:
     known = apart.select("node").distinct().withColumn("id", F.xxhash64("node")).join(sizes, "id").join(nodes.select("node", "keys"), "node")
     # A text whose common shingles are too few for a text of their number has no partner.
     known = known.filter(F.col("common") >= SIMILARITY * F.col("size") - 1e-6).drop("id")
+    known = known.join(texts, "node").withColumn("bitmap", _bitmap("text")).drop("text")
     sides = apart.join(known, "node").checkpoint()
     x, y = sides.alias("x"), sides.alias("y")
-    enough = F.least("x.common", "y.common") * (1 + SIMILARITY) >= SIMILARITY * (F.col("x.size") + F.col("y.size")) - 1e-6
+
+    def shared(own: str, other: str) -> Column:
+        """The most shingles of one text that the other may hold."""
+        lacking = [F.bit_count(F.get(f"{own}.bitmap", F.lit(i)).bitwiseAND(F.bitwise_not(F.get(f"{other}.bitmap", F.lit(i))))) for i in range(BITMAP)]
+        return F.least(f"{own}.common", F.col(f"{own}.size") - reduce(Column.__add__, lacking))
+
+    enough = F.least(shared("x", "y"), shared("y", "x")) * (1 + SIMILARITY) >= SIMILARITY * (F.col("x.size") + F.col("y.size")) - 1e-6
     once = F.get(F.array_intersect("x.keys", "y.keys"), F.lit(0)) == F.col("x.key")
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & enough & once)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))

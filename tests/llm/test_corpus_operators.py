@@ -89,6 +89,43 @@ def test_alignment_matches_the_textbook_table(monkeypatch):
         assert near_duplicates.common_length(np.array(x), np.array(y)) == row[-1]
 
 
+def test_band_keeps_every_similar_pair(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "ALIGNED_BITS", 16)
+    rng, linked = random.Random(14), 0
+    for _ in range(1500):
+        x = rng.choices(range(rng.choice([4, 30, 1000])), k=rng.randint(1, 120))
+        y = list(x)
+        for _ in range(rng.randint(0, 12)):
+            at = rng.randint(0, len(y))
+            y[at : at + rng.randint(0, 3)] = rng.choices(range(30), k=rng.randint(0, 4))
+        x, y = np.array(x, int), np.array(y, int)
+        common = near_duplicates.common_length(x, y)
+        similarity = common / (len(x) + len(y) - common)
+        linked += similarity >= 0.8
+        assert near_duplicates.aligned_similarity(x, y) == (similarity if similarity >= 0.8 else 0.0)
+    assert 300 < linked < 1400
+
+
+def test_large_groups_of_edited_copies_equal_brute_force(spark):
+    rng = random.Random(15)
+    base = _words(rng, 90)
+    copies = []
+    for _ in range(300):
+        text = list(base)
+        for at in rng.sample(range(90), rng.randint(0, 5)):
+            text[at] = "".join(rng.choices("xyz", k=6))
+        copies.append(text)
+    texts = [" ".join(t) for t in copies]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(_docs(spark, texts)).collect()}
+    shingles = [np.array([hash(tuple(t[i : i + 5])) for i in range(86)]) for t in copies]
+    root = list(range(300))
+    for a, b in itertools.combinations(range(300), 2):
+        if root[a] != root[b] and near_duplicates.common_length(shingles[a], shingles[b]) * 1.8 >= 0.8 * 172 - 1e-9:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert found == dict(enumerate(root)) and 1 < len(set(root)) < 200
+
+
 def _found(items, texts):
     index = decontamination.BenchmarkIndex(list(range(len(items))), [" ".join(i) for i in items])
     matches = []
