@@ -63,6 +63,19 @@ def _is_attachment(part: Column) -> Column:
     return F.coalesce(part["type"].isin(*ATTACHMENT_TYPES), F.lit(False))
 
 
+def _joined_texts(parts: Column) -> Column:
+    """Parts with neighbouring texts made one, so that no marker can form where two of them meet."""
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        joined = F.struct(last["type"].alias("type"), both.alias("text"), last["uri"].alias("uri"), last["size"].alias("size"))
+        meets = (F.size(done) > 0) & ~_is_attachment(last) & ~_is_attachment(part)
+        return F.when(meets, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))).otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(PARTS_TYPE), add))
+
+
 def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
@@ -98,6 +111,9 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     empty = F.array().cast(PARTS_TYPE)
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce(F.col("parts").cast(PARTS_TYPE), empty).alias("parts"))
     turns = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = F.transform("turns", lambda t: F.struct(t["turn"].alias("turn"), t["role"].alias("role"), _joined_texts(t["parts"]).alias("parts")))
+    split = F.exists("turns", lambda t: F.size(t["parts"]) > 1)
+    turns = turns.withColumn("turns", F.when(split, whole).otherwise(F.col("turns")))
     attached = F.filter(F.flatten(F.col("turns.parts")), _is_attachment)
     turns = turns.withColumn("attached", attached)
     some = F.transform("turns", lambda t, i: _visit(t, F.size(F.filter(F.flatten(F.slice(F.col("turns.parts"), 1, i)), _is_attachment))))

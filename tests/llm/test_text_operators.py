@@ -74,6 +74,21 @@ def test_attachments_are_numbered_across_turns(spark):
     assert [(a.uri, a.tokens) for a in row.attachments] == [("a.png", 10), ("b.wav", 100)] and row.attachment_tokens == 110
 
 
+def test_markers_cannot_form_between_parts(spark):
+    # Made-up parts that join to template markers, in one case across an empty part.
+    part = lambda text, kind="text": (kind, text, None, None)
+    messages = [
+        (1, 0, "assistant", [part("<"), part("|end|> x")]),
+        (1, 1, "assistant", [part("a<\\"), part(None), part("|turn|>"), part(None, "image"), part("|b"), part("<|")]),
+        (1, 2, "user", []),
+    ]
+    rows = spark.createDataFrame(messages, f"conv_id long, turn long, role string, parts {chat_format.PARTS_TYPE}")
+    segments = chat_format.format_conversations(rows)
+    read = segments.select(chat_format.read_turns(chat_format.formatted_text(F.col("segments"))).alias("t"), chat_format.loss_text(F.col("segments")).alias("loss")).first()
+    assert [t.text for t in read.t] == ["<|end|> x", "a<\\|turn|><|image:1|>|b<|", ""]
+    assert read.loss == "<|end|> xa<\\|turn|>|b<|"
+
+
 def test_weak_credential_parts_need_each_other():
     # Credentials made up for the test.
     key = "Zx9Kq2Lm8Rt4Vb7Nw1Pd"
