@@ -4,7 +4,8 @@ A word's evidence is the sum of learned weights of its affixes (one to three
 bytes at either end), its three-byte n-grams and the word itself (the lexicon),
 all hashed into one table.  Learned transitions between neighbouring words say
 how likely a switch of language is, so that a short ambiguous word follows its
-surroundings.  The forward-backward algorithm gives each word's chances.
+surroundings.  The forward-backward algorithm gives each word's chances, over
+one chain from a text's first word to its last.
 
 The field is trained on a bounded sample of labelled texts.  Pieces of
 different texts are strung together, which is what teaches it to switch.
@@ -26,16 +27,18 @@ from lakestar.llm.text_arrays import SPACE, Words, chunks, owners
 
 UNKNOWN = "und"
 
-#: Texts per language, and characters of each, that training looks at.
-SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 600
+#: Texts per language that training looks at, each of them whole.
+SAMPLE_TEXTS = 120
 
-#: Words of one chain.  A longer text is a row of chains.
-CHAIN = 64
+#: Chains are worked on in blocks of so many words side by side.  The size changes no result.
+BLOCK = 64
+
+#: Pieces of different texts that make up one chain in training.
+STRUNG = 16
 
 BUCKETS = 1 << 16
 AFFIXES = (1, 2, 3)
-ROUNDS = 60
+ROUNDS = 30
 
 _SEPARATORS = SPACE.copy()
 _SEPARATORS[[c for c in range(128) if not chr(c).isalpha()]] = True
@@ -82,43 +85,70 @@ def _evidence(words: Words, model: LanguageModel, features: list[np.ndarray], ng
     return out
 
 
-def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """For each word its chain and its place in it, and the number of chains."""
+def _blocks(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its block and its place in it, and where each text's blocks begin."""
     counts = np.diff(first)
-    per_text = -(-counts // CHAIN)
+    bounds = np.concatenate([[0], np.cumsum(-(-counts // BLOCK))])
     place = np.arange(first[-1]) - np.repeat(first[:-1], counts)
-    begins = np.cumsum(per_text) - per_text
-    return np.repeat(begins, counts) + place // CHAIN, place % CHAIN, int(per_text.sum())
+    return np.repeat(bounds[:-1], counts) + place // BLOCK, place % BLOCK, bounds
+
+
+def _shares(values: np.ndarray) -> np.ndarray:
+    return values / (values @ np.ones((values.shape[-1], 1), values.dtype))
+
+
+def _messages(through: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before each block, and those after it, say about its border.
+
+    ``through`` has for each block the weights from the language before it to that of its last word.
+    """
+    before = np.full(through.shape[:2], 1 / through.shape[1], np.float32)
+    after = before.copy()
+    lengths = np.diff(bounds)
+    for step in range(1, int(lengths.max(initial=0))):
+        longer = lengths > step
+        at, back = bounds[:-1][longer] + step, bounds[1:][longer] - step
+        before[at] = _shares(np.einsum("ni,nij->nj", before[at - 1], through[at - 1]))
+        after[back - 1] = _shares(np.einsum("nij,nj->ni", through[back], after[back]))
+    return before, after
 
 
 def forward_backward(evidence: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chances of each language for each word, and expected transitions over all words."""
-    n_langs = evidence.shape[1]
-    chain, place, n = _chains(first)
+    """Chances of each language for each word, and expected transitions over all words.
+
+    The words of text i are those from ``first[i]`` up to ``first[i + 1]``.
+    """
+    k = evidence.shape[1]
+    block, place, bounds = _blocks(first)
+    n = int(bounds[-1])
     moves = np.exp(transitions - transitions.max()).astype(np.float32)
-    shape = (CHAIN, n, n_langs)
-    there = np.zeros((CHAIN, n, 1), bool)
-    there[place, chain] = True
-    emit = np.ones(shape, np.float32)
-    emit[place, chain] = np.exp(evidence - evidence.max(1, keepdims=True, initial=-1e30)) + 1e-20
-    ahead = np.empty(shape, np.float32)
-    ahead[0] = emit[0] / emit[0].sum(1, keepdims=True)
-    for t in range(1, CHAIN):
-        step = (ahead[t - 1] @ moves) * emit[t]
-        ahead[t] = step / step.sum(1, keepdims=True)
-    chances = np.empty(shape, np.float32)
-    back = np.full((n, n_langs), 1 / n_langs, np.float32)
-    expected = np.zeros((n_langs, n_langs))
-    for t in range(CHAIN - 1, -1, -1):
-        both = ahead[t] * back
-        chances[t] = both / both.sum(1, keepdims=True)
-        if t:
-            coming = emit[t] * back
-            norm = np.where(there[t], 1 / ((ahead[t - 1] @ moves) * coming).sum(1, keepdims=True), 0)
-            expected += (ahead[t - 1] * norm).T @ coming * moves
-            step = coming @ moves.T
-            back = np.where(there[t], step / step.sum(1, keepdims=True), np.float32(1 / n_langs))
-    return chances[place, chain], expected
+    there = np.zeros((BLOCK, n, 1), bool)
+    there[place, block] = True
+    emit = np.ones((BLOCK, n, k), np.float32)
+    emit[place, block] = np.exp(evidence - evidence.max(1, keepdims=True, initial=-1e30)) + 1e-20
+    opens = np.zeros((n, 1), bool)
+    opens[bounds[:-1][np.diff(bounds) > 0]] = True
+
+    through = np.where(opens[:, :, None], np.float32(1), moves) * emit[0][:, None, :]
+    for t in range(1, BLOCK):
+        step = (through.reshape(-1, k) @ moves).reshape(n, k, k) * emit[t][:, None, :]
+        through = np.where(there[t][:, :, None], _shares(step.reshape(n, k * k)).reshape(n, k, k), through)
+    before, back = _messages(through, bounds)
+
+    ahead = np.empty_like(emit)
+    ahead[0] = _shares(np.where(opens, np.float32(1), before @ moves) * emit[0])
+    for t in range(1, BLOCK):
+        ahead[t] = _shares((ahead[t - 1] @ moves) * emit[t])
+    chances = np.empty_like(emit)
+    expected = np.zeros((k, k))
+    for t in range(BLOCK - 1, -1, -1):
+        chances[t] = _shares(ahead[t] * back)
+        earlier, linked = (ahead[t - 1], there[t]) if t else (before, ~opens)
+        coming = emit[t] * back
+        norm = np.where(linked, 1 / np.einsum("ni,ni->n", earlier @ moves, coming)[:, None], 0)
+        expected += (earlier * norm).T @ coming * moves
+        back = np.where(there[t], _shares(coming @ moves.T), back)
+    return chances[place, block], expected
 
 
 def train(texts: list[str], languages: list[str], seed: int = 3) -> LanguageModel:
@@ -142,7 +172,7 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> LanguageMode
     raw = np.frombuffer("".join(data).lower().encode(), np.uint8)
     words = Words(raw, np.array(bounds), _SEPARATORS)
     labels = np.repeat(truth, words.counts)
-    whole = np.array([0, len(words.starts)])
+    strung = np.append(words.first[:-1:STRUNG], len(words.starts))
     features, ngrams = _word_features(words), _ngram_features(words)
     inside = np.repeat(np.arange(len(words.starts)), words.ends - words.starts)
     ngrams_inside = ngrams[np.flatnonzero(~_SEPARATORS[raw])]
@@ -152,13 +182,12 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> LanguageMode
     weights = [np.zeros(s) for s in shapes]
     speed, power = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
     target = np.eye(k)[labels]
-    chain, _, _ = _chains(whole)
-    joined = chain[1:] == chain[:-1]
+    joined = np.diff(owners(strung)) == 0
     moves = np.zeros((k, k))
     np.add.at(moves, (labels[:-1][joined], labels[1:][joined]), 1)
     for turn in range(1, ROUNDS + 1):
         model = LanguageModel(names, *weights)
-        chances, expected = forward_backward(_evidence(words, model, features, ngrams), whole, weights[2])
+        chances, expected = forward_backward(_evidence(words, model, features, ngrams), strung, weights[2])
         missing = target - chances
         slopes = [np.zeros(s) for s in shapes[:2]] + [moves - expected]
         for i in range(k):
@@ -176,9 +205,8 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> LanguageMode
 def fit_languages(docs: DataFrame, excluded: Column) -> LanguageModel | None:
     """Train on a sample of the documents (doc_id, text, lang) with a language for which ``excluded`` is false.
 
-    At most about ``SAMPLE_TEXTS`` documents of each language are looked at, and of
-    each a piece of ``SAMPLE_CHARS`` characters that begins at a random place.
-    Without any labelled text there is no model.
+    About ``SAMPLE_TEXTS`` documents of each language are looked at.  Without any
+    labelled text there is no model.
     """
     usable = docs.filter(~excluded & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -186,12 +214,9 @@ def fit_languages(docs: DataFrame, excluded: Column) -> LanguageModel | None:
         return None
     pairs = [F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_TEXTS / n))]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_003)) / 1_000_003
-    room = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    begin = F.pmod(F.xxhash64("doc_id", F.lit(2)), room) + 1
-    piece = F.substring(F.col("text"), begin.cast("int"), F.lit(SAMPLE_CHARS))
-    rows = usable.filter(draw < F.create_map(*pairs)[F.col("lang")]).select("doc_id", "lang", piece.alias("piece")).collect()
-    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.piece))
-    return train([r.piece for r in rows], [r.lang for r in rows]) if rows else None
+    rows = usable.filter(draw < F.create_map(*pairs)[F.col("lang")]).select("doc_id", "lang", "text").collect()
+    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.text))
+    return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
 def word_chances(words: Words, model: LanguageModel) -> np.ndarray:
