@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -72,11 +73,11 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
         return []
     weak += [("key", m.start(), m.end()) for m in _KEY.finditer(text)]
     covered = sorted((s, e) for _, s, e in strong)
-    starts = [s for s, _ in covered]
+    starts, reach = [s for s, _ in covered], list(accumulate((e for _, e in covered), max))
 
     def free(span: Span) -> bool:
         at = bisect_left(starts, span[2])
-        return not (at and covered[at - 1][1] > span[1])
+        return not (at and reach[at - 1] > span[1])
 
     parts = sorted([*strong, *filter(free, weak)], key=lambda p: (p[1], _RANK[p[0]]))
     keep: set[Span] = set()

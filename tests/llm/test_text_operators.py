@@ -101,6 +101,12 @@ def test_weak_credential_parts_need_each_other():
     assert "hunter22" not in secret_scan.redact(text) and secret_scan.redact(None) is None
 
 
+def test_parts_inside_a_strong_secret_are_not_reported_again():
+    # Credentials made up for the test: a hexadecimal string and a key within one assigned value.
+    text = "user: bob_smith password=" + "0f" * 12 + ".Zx9Kq2Lm8Rt4Vb7Nw1Pd"
+    assert [k for k, _, _ in secret_scan.find_secrets(text)] == ["identity", "assign", "hex"]
+
+
 def test_recount_after_edits_equals_a_full_count():
     encode = token_counts._encoder(token_counts.read_ranks()).encode_ordinary
     count = lambda text: len(encode(text))
