@@ -1,29 +1,32 @@
 """Sampling rates that bring a corpus to target shares of its domains.
 
-A document need not belong to one domain.  A naive Bayes classifier, learned
-from a table of labelled documents, gives each document its chances of being in
-every domain.  Rates, the expected number of times each document is used, are
-then fitted by projected-gradient least squares: they stay at or above zero, the
-expected tokens of each domain meet its target, and among all such rates they
-stay close to one.  Misses count relative to what a domain holds, so that small
-domains are met as soon as large ones.
+A document need not belong to one domain.  A classifier, learned from a table of
+labelled documents, gives each document its chances of being in every domain.
+Rates, the expected number of times each document is used, are then fitted by
+projected-gradient least squares: they stay at or above zero, the expected tokens
+of each domain meet its target, and among all such rates they stay close to one.
+Steps are scaled by the curvature and projected after they are added up, which
+meets the targets in a few steps even where domains are hard to tell apart.
 
 The classifier sees a few binned measures of a text, so documents fall into a
 bounded number of cells with the same chances and hence the same rate.  Every
-gradient step is one small sum over cells, whatever the size of the corpus.
+gradient step is one small sum over cells, whatever the size of the corpus.  A
+cell's chances are the shares of domains among its labelled documents, blended
+with naive Bayes estimates where those are few.
 
 All of it is built-in Spark SQL functions.
 """
 
 from __future__ import annotations
 
-import json
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +47,16 @@ TELLING_BINS = (0.5, 1.5, 4.5)
 SAMPLE_DOCS = 5000
 TELLING_WORDS = 40
 
+#: Labelled documents that the naive Bayes estimate of a cell counts for.
+PRIOR_DOCS = 5
+
 #: Gradient steps at most; how strongly rates are drawn to one; and the share of
-#: all tokens by which a step must still move some domain.
-STEPS = 100
-PULL = 1e-3
-LEAST_MOVE = 2e-4
+#: all tokens by which a domain may miss its target.
+STEPS = 60
+PULL = 1e-6
+MISS = 1e-4
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -107,12 +115,11 @@ def measure(docs: DataFrame, telling: dict[str, list[str]]) -> DataFrame:
 def telling_words(labelled: DataFrame) -> dict[str, list[str]]:
     """For each domain, words that stand in many of its documents and hardly in others.
 
-    ``labelled`` has text and domain.  A bounded sample of it is looked at.
+    ``labelled`` has text and domain.
     """
-    sample = labelled.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS)
-    sizes = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
+    sizes = {r.domain: r["count"] for r in labelled.groupBy("domain").count().collect()}
     word = F.explode(F.array_distinct(_words(F.col("text")))).alias("word")
-    counted = sample.select("domain", word).groupBy("word").pivot("domain", sorted(sizes)).count().na.fill(0)
+    counted = labelled.select("domain", word).groupBy("word").pivot("domain", sorted(sizes)).count().na.fill(0)
     share = {domain: F.col(f"`{domain}`") / size for domain, size in sizes.items()}
     tells = {
         domain: (F.col(f"`{domain}`") >= 5) & (own > 20 * F.greatest(F.lit(0.0), F.lit(0.0), *[o for d, o in share.items() if d != domain]))
@@ -126,8 +133,8 @@ def telling_words(labelled: DataFrame) -> dict[str, list[str]]:
     return {domain: words for domain, words in sorted(found.items()) if words}
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame) -> tuple[DomainModel, DataFrame]:
-    """The model, and the measures (doc_id, tokens and bins) of every document.
+def fit_domains(docs: DataFrame, labels: DataFrame) -> tuple[DomainModel, DataFrame, DataFrame]:
+    """The model, the measures (doc_id, tokens and bins) of every document, and labelled documents by cell.
 
     ``labels`` has doc_id and domain; null domains are left out, and of several
     labels the smallest counts.
@@ -156,7 +163,9 @@ def fit_domains(docs: DataFrame, labels: DataFrame) -> tuple[DomainModel, DataFr
         for m, edges in measures.items()
         for b in range(len(edges) + 1)
     }
-    return DomainModel(sorted(sizes), telling, {d: math.log(n / total) for d, n in sizes.items()}, chances), measured
+    model = DomainModel(sorted(sizes), telling, {d: math.log(n / total) for d, n in sizes.items()}, chances)
+    seen_in_cell = F.array(*[F.count_if(F.col("domain") == d) for d in model.domains]).alias("labelled")
+    return model, measured, bins.groupBy(*measures).agg(seen_in_cell)
 
 
 def domain_chances(model: DomainModel) -> Column:
@@ -171,51 +180,77 @@ def domain_chances(model: DomainModel) -> Column:
     return F.transform(weights, lambda w: w / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
 
 
-def _rate(chances: Column, errors: list[list[float]]) -> Column:
-    """A document's rate after the gradient steps that had these errors by domain."""
-    if not errors:
-        return F.lit(1.0)
-    steps = F.from_json(F.lit(json.dumps(errors)), "array<array<double>>")
-    size = 1 / (1 + PULL)
+def _blended(chances: Column, labelled: Column) -> Column:
+    """Domain shares among a cell's labelled documents, with the estimated chances as prior."""
+    total = F.aggregate(labelled, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return F.when(labelled.isNull(), chances).otherwise(F.zip_with(chances, labelled, lambda p, n: (n + PRIOR_DOCS * p) / (total + PRIOR_DOCS)))
+
+
+def _rate(moved: np.ndarray) -> Column:
+    """The rate of a cell, from the sum of all steps by domain."""
+    along = sum((F.col("chances")[i] * float(m) for i, m in enumerate(moved)), F.lit(0.0))
+    return F.greatest(F.lit(0.0), 1 - along)
 
-    def step(rate: Column, error: Column) -> Column:
-        slope = F.aggregate(F.zip_with(chances, error, lambda p, e: p * e), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(0.0), rate - size * (slope + PULL * (rate - 1)))
 
-    return F.aggregate(steps, F.lit(1.0), step)
+def _used(cells: DataFrame, moved: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain, and how they answer to a step: a matrix over the cells in use."""
+    k = len(moved)
+    rated = cells.select("held", "chances", _rate(moved).alias("rate"))
+    p = [F.col("chances")[i] for i in range(k)]
+    tokens = [F.sum(F.col("held") * F.col("rate") * p[i]) for i in range(k)]
+    answers = [F.sum(F.when(F.col("rate") > 0, F.col("held") * p[i] * p[j])) for i in range(k) for j in range(k)]
+    row = np.array([x or 0.0 for x in rated.agg(*tokens, *answers).first()], float)
+    return row[:k], row[k:].reshape(k, k)
 
 
-def fit_rates(model: DomainModel, measured: DataFrame, shares: dict[str, float]) -> DataFrame:
+def _fit_steps(cells: DataFrame, domains: list[str], shares: dict[str, float]) -> np.ndarray:
+    """The sum of gradient steps, by domain, after which the mix has its target shares."""
+    moved = np.zeros(len(domains))
+    held, answers = _used(cells, moved)
+    goal = np.array([shares.get(d, 0.0) for d in domains])
+    total = next((h / g for g, h in sorted(zip(goal, held, strict=True), reverse=True) if g > 0 and h > 0), 0.0)
+    if not total:
+        return moved
+    pull = np.diag(PULL * np.maximum(held, 1.0))
+    missed = held - total * goal
+    size = 1.0
+    for _ in range(STEPS):
+        if np.abs(missed).max() <= MISS * total:
+            return moved
+        step = np.linalg.solve(answers + pull, missed - pull @ moved)
+        tried = moved + size * step
+        used, tried_answers = _used(cells, tried)
+        left = used - total * goal
+        if np.linalg.norm(left - pull @ tried) < np.linalg.norm(missed - pull @ moved):
+            moved, missed, answers, size = tried, left, tried_answers, min(1.0, 2 * size)
+        elif size < 1e-3:
+            break
+        else:
+            size /= 4
+    _log.warning("No rates give the mix its target shares; tokens off target by domain: %s", dict(zip(domains, missed.tolist(), strict=True)))
+    return moved
+
+
+def fit_rates(model: DomainModel, measured: DataFrame, labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Chances by domain and the rate of each combination of bins.
 
     The domain with the largest share is used whole and sets the size of the mix.
-    Others are cut down to their share of it, or repeated if they hold less.  Domains without a share have the target zero.  Without labels there
-    are no domains, and every rate is one.
+    Others are cut down to their share of it, or repeated if they hold less.
+    Domains without a share have the target zero.  Without labels there are no
+    domains, and every rate is one.  Where no rates meet the targets, the nearest
+    ones are taken and a warning is logged.
     """
     bins = list(_measures(model.telling))
     cells = measured.groupBy(*bins).agg(F.sum("tokens").alias("held"))
-    chances = domain_chances(model) if model.domains else F.array().cast("array<double>")
-    cells = cells.coalesce(1).withColumn("chances", chances).checkpoint()
-
-    def tokens_by_domain(errors: list[list[float]]) -> list[float]:
-        used = F.col("held") * _rate(F.col("chances"), errors)
-        row = cells.select(used.alias("used"), "chances").agg(F.lit(0), *[F.sum(F.col("used") * F.col("chances")[i]) for i in range(len(model.domains))])
-        return [float(x or 0.0) for x in row.first()[1:]]
-
-    errors: list[list[float]] = []
-    now = held = tokens_by_domain(errors)
-    goal = [shares.get(d, 0.0) for d in model.domains]
-    total = next((h / g for g, h in sorted(zip(goal, held, strict=True), reverse=True) if g > 0 and h > 0), 0.0)
-    targets = [total * g for g in goal]
-    for _ in range(STEPS if total else 0):
-        missed = [a - t for a, t in zip(now, targets, strict=True)]
-        errors.append([e / h if h else 0.0 for e, h in zip(missed, held, strict=True)])
-        before, now = now, tokens_by_domain(errors)
-        if max(abs(a - b) for a, b in zip(now, before, strict=True)) < LEAST_MOVE * sum(held):
-            break
-
+    if model.domains:
+        # Both sides have one row for each combination of bins at most.
+        cells = cells.join(F.broadcast(labelled), bins, "left").withColumn("chances", _blended(domain_chances(model), F.col("labelled"))).drop("labelled")
+    else:
+        cells = cells.withColumn("chances", F.array().cast("array<double>"))
+    cells = cells.coalesce(1).checkpoint()
+    moved = _fit_steps(cells, model.domains, shares) if model.domains else np.zeros(0)
     by_domain = F.map_from_arrays(F.array(*map(F.lit, model.domains)).cast("array<string>"), F.col("chances"))
-    return cells.withColumn("rate", _rate(F.col("chances"), errors)).withColumn("chances", by_domain).drop("held").checkpoint()
+    return cells.withColumn("rate", _rate(moved)).withColumn("chances", by_domain).drop("held").checkpoint()
 
 
 def _with_rates(measured: DataFrame, model: DomainModel, rates: DataFrame) -> DataFrame:
@@ -233,8 +268,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[str, float]) -
     or empty text has no tokens; repeated rows are rated alike.
     """
     shared_root(docs.sparkSession)
-    model, measured = fit_domains(docs, labels)
-    rated = _with_rates(measured, model, fit_rates(model, measured, shares))
+    model, measured, labelled = fit_domains(docs, labels)
+    rated = _with_rates(measured, model, fit_rates(model, measured, labelled, shares))
     return rated.select("doc_id", "tokens", "chances", "rate", "copies")
 
 
@@ -242,7 +277,7 @@ def sample_mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float]) -
     """The documents that the mix uses, with their rate and number of copies as last columns."""
     shared_root(docs.sparkSession)
     rate, copies = free_name(docs, "rate"), free_name(docs, "copies")
-    model, measured = fit_domains(docs, labels)
+    model, measured, labelled = fit_domains(docs, labels)
     source = measure(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), model.telling)
-    used = _with_rates(source, model, fit_rates(model, measured, shares)).filter("copies > 0")
+    used = _with_rates(source, model, fit_rates(model, measured, labelled, shares)).filter("copies > 0")
     return used.select("doc.*", F.col("rate").alias(rate), F.col("copies").alias(copies))
