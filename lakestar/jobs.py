@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.config import DEFAULT_AS_OF
-from lakestar.plans import baskets, clusters, estimates, explore, extracts, forecast, history, quality, reconciliation, reports, silver, trends
+from lakestar.plans import baskets, clusters, daily, estimates, explore, extracts, forecast, history, quality, reconciliation, reports, silver, subtotals, trends
 from lakestar.plans.gold import Star
 from lakestar.plans.incremental import refresh_with_extracts
 from lakestar.plans.refresh import set_up_live, write_quality_summary
@@ -451,6 +451,25 @@ def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "relation STRING, rows BIGINT")
 
 
+def sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return subtotals.sales_subtotals(star(spark, source_dir))
+
+
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily.open_orders_by_day(_silver(spark, source_dir)["crm_sales_details"], AS_OF)
+
+
+def active_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores one summary of buyers per day, then answers every period from the stored summaries."""
+    folder = new_run_folder(spark, "daily-buyers")
+    daily.daily_buyers(_silver(spark, source_dir)["crm_sales_details"]).write.parquet(folder)
+    return daily.active_customers(spark.read.parquet(folder))
+
+
+def check_version_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_version_overlaps(read_table(spark, source_dir, "crm_prd_info"))
+
+
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.sales_forecast(star(spark, source_dir))
 

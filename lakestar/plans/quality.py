@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakestar.config import DEFAULT_AS_OF
 from lakestar.functions.semantics import as_of_literal, match_key
+from lakestar.operators.overlaps import overlapping_periods
 from lakestar.plans.gold import Star
 
 
@@ -262,6 +263,12 @@ def check_repeated_lines(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
+def check_version_overlaps(products: DataFrame) -> DataFrame:
+    """Pairs of source product versions that claim the same days, with the first and last day they share."""
+    pairs = overlapping_periods(products, "prd_key", "prd_id", "prd_start_dt", "prd_end_dt")
+    return pairs.withColumnsRenamed({"first_id": "first_prd_id", "second_id": "second_prd_id"})
+
+
 @dataclass(frozen=True)
 class CheckInputs:
     bronze: dict[str, DataFrame]
