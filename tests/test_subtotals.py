@@ -35,3 +35,12 @@ def test_subtotals_match_plain_groups(spark):
     assert {tuple(r)[:7]: tuple(r)[7:] for r in rows} == {k: (*v[:3], len(v[3])) for k, v in expected.items()} and len(rows) == len(expected)
     empty = Star(fact_sales=star.fact_sales.limit(0), dim_customers=None, dim_products=star.dim_products)
     assert sales_subtotals(empty).count() == 0
+
+
+def test_order_lines_are_not_copied_for_each_grouping(spark):
+    star = Star(
+        fact_sales=spark.createDataFrame([(1, 1, dt.date(2023, 1, 1), 5, 1)], "product_key long, customer_key long, order_date date, sales int, quantity int"),
+        dim_customers=None,
+        dim_products=spark.createDataFrame([(1, "Gear", "Camp", "Tent")], "product_key long, category string, subcategory string, product_name string"),
+    )
+    assert "Expand" not in sales_subtotals(star)._jdf.queryExecution().toString()
