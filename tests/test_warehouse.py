@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestar.plans.refresh import load_audit_rows, refresh
-from lakestar.plans.warehouse import LoadFailed, Warehouse
+from lakestar.plans.warehouse import LoadFailed, Warehouse, spread_if_narrow
 from lakestar.sources.csv_source import read_source, split_rejects, write_source_csv
 from lakestar.sources.schemas import SOURCE_TABLES, bronze_schema
 from lakestar.sources.tables import read_table
@@ -224,3 +224,11 @@ def test_resumed_run_stores_its_quality_summary_once(spark, monkeypatch):
     monkeypatch.undo()
     refresh(wh, sources, resume=True)
     assert spark.read.parquet(f"{wh.ops_root}/quality_summary").count() == 13
+
+
+def test_only_narrow_sources_are_shuffled_before_writing(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts, shuffled in ((1, True), (cores, False)):
+        source = spark.range(0, 100, 1, parts)
+        plan = spread_if_narrow(source.select(F.col("id") + 1), source)._jdf.queryExecution().toString()
+        assert ("RebalancePartitions" in plan) == shuffled
