@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from lakestar import jobs
-from lakestar.plans import explore
+from lakestar.plans import explore, reports
 from lakestar.plans.gold import build_star
 from lakestar.plans.silver import build_silver
 from lakestar.sources.schemas import SOURCE_TABLES
@@ -55,3 +55,9 @@ def test_changed_source_file_gives_new_answers(spark):
     assert jobs.published_warehouse(spark, folder) is before
     read_table(spark, data_dir("sf0.001"), "crm_sales_details").limit(7).write.mode("overwrite").parquet(table_path(folder, "crm_sales_details"))
     assert jobs.fact_sales(spark, folder).select("order_number").distinct().count() <= 7
+
+
+def test_reports_do_not_copy_facts_for_each_count(spark):
+    star = jobs.star(spark, data_dir("sf0.001"))
+    for report in (reports.report_customers, reports.report_products):
+        assert "Expand" not in report(star, jobs.AS_OF)._jdf.queryExecution().toString()
