@@ -232,3 +232,12 @@ def test_only_narrow_sources_are_shuffled_before_writing(spark):
         source = spark.range(0, 100, 1, parts)
         plan = spread_if_narrow(source.select(F.col("id") + 1), source)._jdf.queryExecution().toString()
         assert ("RebalancePartitions" in plan) == shuffled
+
+
+def test_source_files_are_written_compressed_and_read_back_whole(spark):
+    table, folder = read_table(spark, data_dir("sf0.001"), "crm_sales_details"), f"{_folder()}/sales"
+    write_source_csv(table, folder)
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
+    good, _ = split_rejects(read_source(spark, folder, bronze_schema("crm_sales_details")), "sales")
+    assert good.exceptAll(table).isEmpty() and table.exceptAll(good).isEmpty()
