@@ -241,3 +241,10 @@ def test_source_files_are_written_compressed_and_read_back_whole(spark):
     assert parts and all(f.endswith(".csv.gz") for f in parts)
     good, _ = split_rejects(read_source(spark, folder, bronze_schema("crm_sales_details")), "sales")
     assert good.exceptAll(table).isEmpty() and table.exceptAll(good).isEmpty()
+
+
+def test_tables_are_stored_with_strong_compression(spark):
+    wh = _warehouse(spark)
+    location, rows = wh.write_version(spark.range(10), "silver", "numbers", "run")
+    assert rows == 10
+    assert all(f.endswith(".zstd.parquet") for f in os.listdir(location) if f.startswith("part-"))
