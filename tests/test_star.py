@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from lakestar import jobs
-from lakestar.plans import explore, reports
+from lakestar.plans import explore, reports, trends
 from lakestar.plans.gold import build_star
 from lakestar.plans.silver import build_silver
 from lakestar.sources.schemas import SOURCE_TABLES
@@ -61,3 +61,8 @@ def test_reports_do_not_copy_facts_for_each_count(spark):
     star = jobs.star(spark, data_dir("sf0.001"))
     for report in (reports.report_customers, reports.report_products):
         assert "Expand" not in report(star, jobs.AS_OF)._jdf.queryExecution().toString()
+
+
+def test_yearly_metrics_do_not_copy_facts_for_each_count(spark):
+    yearly = trends.key_metrics_by_year(jobs.star(spark, data_dir("sf0.001")))
+    assert "Expand" not in yearly._jdf.queryExecution().toString()
