@@ -23,6 +23,22 @@ def _change(day: Column, lines: int, sales: Column, overdue: int) -> Column:
     return F.struct(day.alias("day"), F.lit(lines).alias("open_lines"), sales.cast("bigint").alias("open_sales"), F.lit(overdue).alias("overdue_lines"))
 
 
+def _order_changes(periods: DataFrame) -> DataFrame:
+    """By how much the number of open orders changes, as (day, open_orders), given the ``periods`` of their lines.
+
+    An order is open while any line is: a period counts from where the earlier ones of its order end.
+    """
+    earlier = Window.partitionBy("order_number").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = (
+        periods.filter("order_number is not null")
+        .distinct()
+        .withColumn("start", F.greatest("start", F.max("end").over(earlier)))
+        .filter("start < end")
+    )
+    edges = [F.struct(F.col(c).alias("day"), F.lit(n).alias("open_orders")) for c, n in (("start", 1), ("end", -1))]
+    return added.select(F.inline(F.array(*edges))).groupBy("day").agg(F.sum("open_orders").alias("open_orders"))
+
+
 def open_orders_by_day(silver_sales: DataFrame, as_of: dt.date) -> DataFrame:
     """Orders, lines and sales placed but not yet shipped, per day from the first order to ``as_of``.
 
@@ -30,7 +46,8 @@ def open_orders_by_day(silver_sales: DataFrame, as_of: dt.date) -> DataFrame:
     its due date.  It adds to the day on which it opens and takes away on the day on
     which it ships; running sums over the days give what is open.  So no line is
     copied for each of its days, and only one row per day with changes meets the
-    final running sum.
+    final running sum.  Lines are summed per day where they are read; only the
+    different periods of each order are gathered by order.
     """
     ordered, shipped, nothing = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.lit(0)
     sales = F.coalesce("sls_sales", nothing)
@@ -45,16 +62,15 @@ def open_orders_by_day(silver_sales: DataFrame, as_of: dt.date) -> DataFrame:
         F.when(late, _change(late_from, 0, nothing, 1)),
         F.when(late & shipped.isNotNull(), _change(shipped, 0, nothing, -1)),
     )
-    by_order = (
-        silver_sales.filter(ordered <= as_of_literal(as_of))
-        .select(F.trim("sls_ord_num").alias("order_number"), F.inline(F.array_compact(changes)))
-        .groupBy("order_number", "day")
-        .agg(*[F.sum(c).alias(c) for c in _OPEN[1:]])
+    placed = silver_sales.filter(ordered <= as_of_literal(as_of))
+    lines = placed.select(F.inline(F.array_compact(changes))).groupBy("day").agg(*[F.sum(c).alias(c) for c in _OPEN[1:]])
+    # What happens after the last day makes no difference, so all later shipments count as one.
+    periods = placed.filter(opens).select(
+        F.trim("sls_ord_num").alias("order_number"), ordered.alias("start"), F.least(shipped, F.date_add(as_of_literal(as_of), 1)).alias("end")
     )
-    lines_now = F.sum("open_lines").over(Window.partitionBy("order_number").orderBy("day"))
-    was_open, is_open = (lines_now - F.col("open_lines") > 0).cast("int"), (lines_now > 0).cast("int")
     by_day = (
-        by_order.withColumn("open_orders", F.when(F.col("order_number").isNotNull(), is_open - was_open).otherwise(0))
+        lines.withColumn("open_orders", nothing)
+        .unionByName(_order_changes(periods).select("day", "open_orders", *[nothing.alias(c) for c in _OPEN[1:]]))
         .groupBy("day")
         .agg(*[F.sum(c).alias(c) for c in _OPEN])
     )

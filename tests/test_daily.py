@@ -51,3 +51,9 @@ def test_active_customers_match_distinct_counts(spark):
     for r in found:
         recent = [len({x[1] for x in bought if r.day - dt.timedelta(n) < x[2] <= r.day}) for n in (1, 7, 30)]
         assert (r.order_lines, r.customers_1d, r.customers_7d, r.customers_30d) == (sum(x[2] == r.day for x in bought), *recent)
+
+
+def test_figures_are_not_summed_per_order(spark):
+    plan = daily.open_orders_by_day(spark.createDataFrame(_lines(3), SALES), AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    per_order = [step for step in plan.splitlines() if "Aggregate [order_number" in step]
+    assert per_order and not any("sum(" in step for step in per_order)
