@@ -89,17 +89,13 @@ def merge_extract_sales(target: DataFrame, rows: DataFrame) -> DataFrame:
     the latest copy wins.  It replaces every target row of the same line and
     is inserted when none exists; other target rows stay as they are.  The
     target is anti-joined on the winners' keys (one shuffle of each side on
-    the line key), so running the merge again with the same rows changes
-    nothing.
+    the line key, which is worked out from the line and not sent beside it),
+    so running the merge again with the same rows changes nothing.
     """
     winners = latest_per_line(rows.select(*SALES_COLUMNS, "file_name", "line_no", "arrived_at"))
     keys = winners.select("key_ord", "key_prd")
-    kept = (
-        target.select(*SALES_COLUMNS, *resend_key(F.col("sls_ord_num"), F.col("sls_prd_key")))
-        .alias("t")
-        .join(keys.alias("k"), F.col("t.key_ord").eqNullSafe(F.col("k.key_ord")) & F.col("t.key_prd").eqNullSafe(F.col("k.key_prd")), "left_anti")
-        .select(*SALES_COLUMNS)
-    )
+    order, product = resend_key(F.col("sls_ord_num"), F.col("sls_prd_key"))
+    kept = target.select(*SALES_COLUMNS).join(keys, order.eqNullSafe(F.col("key_ord")) & product.eqNullSafe(F.col("key_prd")), "left_anti")
     return kept.unionByName(winners.select(*SALES_COLUMNS))
 
 

@@ -81,3 +81,12 @@ def test_daily_totals_skip_late_lines_and_use_latest_copy(spark):
     ]
     got = sorted(tuple(r) for r in extracts.daily_sales_from_extracts(_lines(spark, rows)).collect())
     assert got == [(dt.date(2025, 7, 1), 30, 3, 1, 1), (dt.date(2025, 7, 2), None, 1, 1, 1)]
+
+
+def test_merge_sends_no_keys_beside_the_table(spark):
+    target = spark.createDataFrame([], BRONZE_DDL["crm_sales_details"])
+    rows = extracts.ingested_rows(_lines(spark, [("f1.csv", T0, 2, "SO1,AB-1,7,20250701,,,20,2,10")]))
+    merged = extracts.merge_extract_sales(target, rows)._jdf.queryExecution().analyzed().toString()
+    steps = merged.splitlines()
+    join = next(i for i, step in enumerate(steps) if "Join LeftAnti" in step)
+    assert "key_ord" in steps[join] and "key_ord" not in steps[join + 1]
