@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from lakestar import jobs
+from lakestar.plans.trends import totals_and_counts
 from tests.conftest import data_dir
 from tests.test_reference_sql import SILVER_AND_STAR, SOURCE_CASES, STAR_CASES
 
@@ -34,3 +39,24 @@ def test_fact_scans_read_only_the_columns_they_need(spark, capsys):
     plan = _plan(jobs.revenue_by_category(spark, data_dir("sf0.001")), capsys)
     fact_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "sales" in line]
     assert fact_scan and all("quantity" not in line and "order_number" not in line for line in fact_scan)
+
+
+def _held_before_dealt_out(plan: str, *columns: str) -> bool:
+    """Whether tasks gather the different values of ``columns`` in what they read, before any shuffle."""
+    keys = ", ".join(rf"{c}#\d+L?" for c in columns)
+    assert re.search(rf"Exchange hashpartitioning\({keys}, ", plan)
+    return bool(re.search(rf"Exchange hashpartitioning\({keys}, .*\n\W*\w*Aggregate", plan))
+
+
+@pytest.fixture
+def facts(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(1, "A", day, 5), (1, "A", day, 5), (1, "B", day, None), (2, None, day, 1), (None, "A", day, 2)]
+    return spark.createDataFrame(rows, "customer_key BIGINT, order_number STRING, order_date DATE, sales INT")
+
+
+def test_different_orders_are_counted_without_holding_all_lines_of_a_task(facts, capsys):
+    counts = totals_and_counts(facts, "customer_key", [F.sum("sales").alias("total")], {"orders": "order_number"})
+    assert {tuple(r) for r in counts.collect()} == {(1, 10, 2), (2, 1, 0), (None, 2, 1)}
+    counts.explain()
+    assert not _held_before_dealt_out(capsys.readouterr().out, "customer_key", "order_number")
