@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestar import jobs
+from lakestar.plans.clusters import rfm_features
+from lakestar.plans.gold import Star
 from lakestar.plans.trends import totals_and_counts
 from tests.conftest import data_dir
 from tests.test_reference_sql import SILVER_AND_STAR, SOURCE_CASES, STAR_CASES
@@ -60,3 +62,10 @@ def test_different_orders_are_counted_without_holding_all_lines_of_a_task(facts,
     assert {tuple(r) for r in counts.collect()} == {(1, 10, 2), (2, 1, 0), (None, 2, 1)}
     counts.explain()
     assert not _held_before_dealt_out(capsys.readouterr().out, "customer_key", "order_number")
+
+
+def test_customer_features_are_found_without_holding_all_lines_of_a_task(facts, capsys):
+    features = rfm_features(Star(facts, facts, facts), dt.date(2020, 1, 1))
+    assert {tuple(r) for r in features.collect()} == {(1, 0, 2, 10), (2, 0, 0, 1)}
+    features.explain()
+    assert not _held_before_dealt_out(capsys.readouterr().out, "customer_key", "order_number")
