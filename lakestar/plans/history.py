@@ -47,7 +47,8 @@ def product_version_revenue(sales: DataFrame, versions: DataFrame, products: Dat
     """
     days = _product_days(sales)
     sold = with_valid_version(days, versions, "product_number", ["prd_id"]).groupBy("prd_id").agg(F.sum("sales").alias("version_revenue"))
-    credited = days.groupBy("product_number").agg(F.sum("sales").alias("current_revenue"))
+    # From the lines, since each task sums them to a row per product; from the days it would shuffle all days again.
+    credited = sales.groupBy(match_key("sls_prd_key").alias("product_number")).agg(_total("sls_sales").alias("current_revenue"))
     current = products.select("prd_id").distinct().withColumn("is_current", F.lit(True))
     listed = (
         versions.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakestar import jobs
 from lakestar.plans.clusters import rfm_features
 from lakestar.plans.gold import Star
+from lakestar.plans.history import product_version_revenue
 from lakestar.plans.trends import totals_and_counts
 from tests.conftest import data_dir
 from tests.test_reference_sql import SILVER_AND_STAR, SOURCE_CASES, STAR_CASES
@@ -69,3 +70,15 @@ def test_customer_features_are_found_without_holding_all_lines_of_a_task(facts,
     assert {tuple(r) for r in features.collect()} == {(1, 0, 2, 10), (2, 0, 0, 1)}
     features.explain()
     assert not _held_before_dealt_out(capsys.readouterr().out, "customer_key", "order_number")
+
+
+def test_version_revenue_shuffles_the_days_of_products_once(spark, capsys):
+    day = dt.date(2020, 1, 1)
+    sales = spark.createDataFrame([("A", day, 5, 1), ("B", day, 7, 1)], "sls_prd_key STRING, sls_order_dt DATE, sls_sales INT, sls_quantity INT")
+    versions = spark.createDataFrame([(1, "A", day, None)], "prd_id BIGINT, prd_key STRING, prd_start_dt DATE, prd_end_dt DATE")
+    revenue = product_version_revenue(sales, versions, versions)
+    assert {(r.prd_id, r.version_revenue, r.current_revenue) for r in revenue.collect()} == {(1, 5, 5), (None, 7, 7)}
+    revenue.explain()
+    ran = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"(\w*)Exchange.* hashpartitioning\([^,]*, sls_order_dt#", ran)
+    assert len([reused for reused in shuffles if not reused]) == 1
