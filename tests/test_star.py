@@ -47,10 +47,15 @@ def test_star_keeps_every_sales_line_once_per_match(spark):
     assert unique_products > 0
 
 
-def test_changed_source_file_gives_new_answers(spark):
+def _copied_sources(spark) -> str:
     folder = tempfile.mkdtemp(prefix="lakestar-sources-")
     for table in SOURCE_TABLES:
         read_table(spark, data_dir("sf0.001"), table).write.parquet(table_path(folder, table))
+    return folder
+
+
+def test_changed_source_file_gives_new_answers(spark):
+    folder = _copied_sources(spark)
     before = jobs.published_warehouse(spark, folder)
     assert jobs.published_warehouse(spark, folder) is before
     read_table(spark, data_dir("sf0.001"), "crm_sales_details").limit(7).write.mode("overwrite").parquet(table_path(folder, "crm_sales_details"))
@@ -66,3 +71,14 @@ def test_reports_do_not_copy_facts_for_each_count(spark):
 def test_yearly_metrics_do_not_copy_facts_for_each_count(spark):
     yearly = trends.key_metrics_by_year(jobs.star(spark, data_dir("sf0.001")))
     assert "Expand" not in yearly._jdf.queryExecution().toString()
+
+
+def test_star_needs_no_reports_until_one_is_read(spark):
+    folder = _copied_sources(spark)
+    before = jobs.star(spark, folder)
+    wh = jobs.loaded_warehouse(spark, folder)
+    assert wh.location("gold", "report_customers") is None
+    assert jobs.report_customers(spark, folder).count() > 0
+    after = jobs.star(spark, folder)
+    assert wh.location("gold", "report_customers")
+    assert before.fact_sales.inputFiles() == after.fact_sales.inputFiles()
