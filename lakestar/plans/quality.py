@@ -141,7 +141,7 @@ def check_date_order(silver: dict[str, DataFrame]) -> DataFrame:
 def check_orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, check_name: str, text_key: bool = False, null_aware: bool = False) -> DataFrame:
     """Child keys without a parent: (check_name, child_key as stored, rows).
 
-    Child rows are counted per stored key first; the anti-join then runs on
+    Child rows are counted per stored key first; the join then runs on
     distinct keys.  NULL child keys are never reported.  Text keys match
     ignoring case and trailing spaces.  With ``null_aware`` a NULL parent key
     hides every orphan, as ``NOT IN`` over a subquery does.
@@ -154,7 +154,8 @@ def check_orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_ke
         .withColumn("_match", norm(F.col("_child")))
     )
     parents = parent.select(norm(F.col(parent_key)).alias("_match")).filter(F.col("_match").isNotNull()).distinct()
-    orphans = per_key.join(parents, "_match", "left_anti")
+    # Spark would move an anti-join below the counting, and so join every child row.
+    orphans = per_key.join(parents.withColumn("_known", F.lit(True)), "_match", "left").filter(F.col("_known").isNull())
     if null_aware:
         has_null_parent = parent.filter(F.col(parent_key).isNull()).limit(1).count() > 0
         if has_null_parent:

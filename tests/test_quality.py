@@ -47,3 +47,12 @@ def test_repeated_lines_and_sales_arithmetic(spark):
     repeated = quality.check_repeated_lines(df).collect()
     assert len(repeated) == 1 and repeated[0].copies == 2 and repeated[0].sls_ord_num == "SO1"
     assert [tuple(r) for r in quality.arithmetic_faults(df).collect()] == [(25, 2, 10)]
+
+
+def test_orphans_are_counted_per_key_before_they_are_joined(spark):
+    child = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    parent = spark.createDataFrame([(2,), (2,), (None,)], "k long")
+    found = quality.check_orphans(child, "k", parent, "k", "made_up")
+    assert [tuple(r) for r in found.collect()] == [("made_up", "1", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("count(1)")
