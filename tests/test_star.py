@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 from lakestar import jobs
@@ -82,3 +83,9 @@ def test_star_needs_no_reports_until_one_is_read(spark):
     after = jobs.star(spark, folder)
     assert wh.location("gold", "report_customers")
     assert before.fact_sales.inputFiles() == after.fact_sales.inputFiles()
+
+
+def test_jobs_over_silver_build_no_gold(spark):
+    folder = _copied_sources(spark)
+    assert jobs.active_customers_by_day(spark, folder).count() > 0
+    assert not glob.glob(f"{jobs.loaded_warehouse(spark, folder).root}/gold/*/*")
